@@ -168,3 +168,52 @@ def latest_by(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """The last row per key in the given order (a row_number filter, planned as a group limit)."""
     w = Window.partitionBy(*key).orderBy(*[o.desc() for o in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def _upsert_anomalies_sql() -> str:
+    from ledgerlens.operators.metrics import KPI_SQL
+    from ledgerlens.operators.signals import detection_sql
+
+    return f"""
+WITH d AS ({detection_sql(KPI_SQL)})
+SELECT s.anomaly_id, COALESCE(d.company_id, s.company_id) AS company_id, COALESCE(d.month, s.month) AS month,
+  COALESCE(d.metric_name, s.metric_name) AS metric_name,
+  CASE WHEN d.company_id IS NOT NULL THEN d.prev_value ELSE s.prev_value END AS prev_value,
+  CASE WHEN d.company_id IS NOT NULL THEN d.curr_value ELSE s.curr_value END AS curr_value,
+  CASE WHEN d.company_id IS NOT NULL THEN d.pct_change ELSE s.pct_change END AS pct_change,
+  CASE WHEN d.company_id IS NOT NULL THEN d.severity_score ELSE s.severity_score END AS severity_score,
+  CASE WHEN d.company_id IS NOT NULL THEN d.reason ELSE s.meta.detection_reason END AS reason,
+  COALESCE(s.status, 'open') AS status, s.anomaly_id IS NULL AS is_new
+FROM anomalies s FULL OUTER JOIN d ON s.company_id = d.company_id AND s.month = d.month AND s.metric_name = d.metric_name
+"""
+
+
+def _replace_contributors_sql() -> str:
+    from ledgerlens.operators.contributors import TOP_CONTRIBUTORS_SQL
+
+    return f"""
+WITH f AS ({TOP_CONTRIBUTORS_SQL})
+SELECT anomaly_id, label, amount, share_of_total, FALSE AS is_new FROM anomaly_contributors
+WHERE anomaly_id NOT IN (SELECT anomaly_id FROM f)
+UNION ALL SELECT anomaly_id, label, amount, share_of_total, TRUE FROM f
+"""
+
+
+# Reference SQL (DuckDB) for the merges.
+UPSERT_ANOMALIES_SQL = _upsert_anomalies_sql()
+REPLACE_CONTRIBUTORS_SQL = _replace_contributors_sql()
+
+SET_ANOMALY_STATUS_SQL = """
+WITH u AS (SELECT anomaly_id, status FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY anomaly_id
+             ORDER BY updated_at DESC, update_id DESC) AS rn FROM status_updates) x WHERE rn = 1)
+SELECT a.anomaly_id, COALESCE(u.status, a.status) AS status, u.status IS NOT NULL AS updated
+FROM anomalies a LEFT JOIN u USING (anomaly_id)
+"""
+
+PRUNE_ORPHANS_SQL = """
+SELECT 'anomaly_contributors' AS source, contributor_id AS row_id, anomaly_id FROM anomaly_contributors
+WHERE anomaly_id NOT IN (SELECT anomaly_id FROM anomalies)
+UNION ALL
+SELECT 'anomaly_highlights', highlight_id, anomaly_id FROM anomaly_highlights
+WHERE anomaly_id NOT IN (SELECT anomaly_id FROM anomalies)
+"""
