@@ -64,7 +64,7 @@ def percent_text(x: Column) -> Column:
 
 def signal_text(x: Column, places: int = 1, suffix: str = "%") -> Column:
     """``12.3%`` or ``2.05`` for a detection signal; ``N/A`` when it is missing."""
-    fmt = f"%.{places}f{suffix}"
+    fmt = f"%.{places}f" + suffix.replace("%", "%%")
     return F.when(x.isNull(), F.lit("N/A")).otherwise(F.format_string(fmt, F.bround(x.cast("double"), places)))
 
 
