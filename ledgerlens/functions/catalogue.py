@@ -115,3 +115,9 @@ def tagged_lines_sql(source: str = "ledger_lines", catalogue=CATALOGUE) -> str:
         for m in catalogue
     ]
     return "\nUNION ALL\n".join(parts)
+
+
+def metric_name_tr_sql(col: str, catalogue=CATALOGUE) -> str:
+    """Reference SQL (DuckDB) for ``metric_name_tr``."""
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in metric_name_tr_map(catalogue).items())
+    return f"CASE {col} {whens} ELSE {col} END"

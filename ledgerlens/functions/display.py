@@ -71,3 +71,18 @@ def signal_text(x: Column, places: int = 1, suffix: str = "%") -> Column:
 def file_slug(name: Column) -> Column:
     """Lower-case name with each character that is neither a word character nor - turned into _."""
     return F.regexp_replace(F.lower(name), r"(?U)[^\w\-]", "_")
+
+
+def amount_text_sql(col: str) -> str:
+    """Reference SQL (DuckDB) for ``amount_text``: half-to-even on the exact decimal."""
+    a = f"ABS(CAST({col} AS DECIMAL(18,2)))"
+    return (f"CASE WHEN {col} IS NULL THEN NULL "
+            f"WHEN {a} >= 1000000 THEN CAST(ROUND_EVEN(CAST({a} AS DECIMAL(38,8)) / 1000000, 1) AS DECIMAL(20,1))::VARCHAR || 'M TL' "
+            f"WHEN {a} >= 1000 THEN CAST(ROUND_EVEN(CAST({a} AS DECIMAL(38,8)) / 1000, 0) AS DECIMAL(20,0))::VARCHAR || 'k TL' "
+            f"ELSE CAST(ROUND_EVEN({a}, 0) AS DECIMAL(20,0))::VARCHAR || ' TL' END")
+
+
+def month_label_tr_sql(col: str) -> str:
+    """Reference SQL (DuckDB) for ``month_label_tr``."""
+    names = ", ".join(f"'{m}'" for m in MONTHS_TR)
+    return f"([{names}])[month({col})] || ' ' || year({col})::VARCHAR"

@@ -90,56 +90,55 @@ def _absent_default(v: Column, default) -> Column:
     return F.when(v.isNull(), F.lit(default)).otherwise(_text(v))
 
 
-def _parse_item(f: Column, pos: Column, as_of: Column) -> Column:
-    """Typed fields, validity and first failing rule of one item (``f`` is its field struct)."""
-    is_obj = f.isNotNull()
-    null_account = F.is_variant_null(f["accountCode"]) | F.is_variant_null(f["accountName"])
-    rd = _text(f["receiptDate"])
-    parsed_date = F.try_to_date(F.substring_index(rd, "T", 1), "yyyy-M-d")
-    date_given = rd.isNotNull() & (rd != "")
-    bad_date = date_given & parsed_date.isNull()
-    tx_date = F.when(date_given, parsed_date).otherwise(as_of)
-
-    av = f["amount"]
-    atype = F.schema_of_variant(av)
-    atext = _text(av)
-    is_str = atype == "STRING"
-    str_ok = atext.rlike(PLAIN_DECIMAL)
-    str_amount = atext.try_cast("decimal(18,2)")
-    num_amount = F.try_variant_get(av, "$", "decimal(18,2)")
-    is_num = atype.rlike(_NUMERIC_TYPES)
-    zero = F.lit(0).cast("decimal(18,2)")
-    amount = (F.when(av.isNull() | F.is_variant_null(av), zero)
-              .when(is_str & (atext == ""), zero)
-              .when(is_str & str_ok, str_amount)
-              .when(is_num, num_amount))
-    amount_ok = (av.isNull() | F.is_variant_null(av) | (is_str & (atext == ""))
-                 | (is_str & str_ok & str_amount.isNotNull())
-                 | (is_num & num_amount.isNotNull()))
-    reason = (F.when(~is_obj, F.lit(REASON_CODES["not_object"]))
-              .when(null_account, F.lit(REASON_CODES["null_account"]))
-              .when(bad_date, F.lit(REASON_CODES["bad_date"]))
-              .when(~amount_ok, F.lit(REASON_CODES["bad_amount"])))
-    return F.struct(
-        (pos + 1).cast("int").alias("line_no"),
-        is_obj.alias("is_object"),
-        reason.alias("reason_code"),
-        tx_date.alias("tx_date"),
+def item_pieces(f: Column) -> list[Column]:
+    """First step of typing an item: every variant lookup, done once (``f`` = item_fields).
+
+    Returns named columns: is_object, null_account, receipt text, amount type and text,
+    and the text fields with their absent/null defaults.
+    """
+    return [
+        f.isNotNull().alias("is_object"),
+        (F.is_variant_null(f["accountCode"]) | F.is_variant_null(f["accountName"])).alias("null_account"),
+        _text(f["receiptDate"]).alias("_rd"),
+        (f["amount"].isNull() | F.is_variant_null(f["amount"])).alias("_a_missing"),
+        F.schema_of_variant(f["amount"]).alias("_a_type"),
+        _text(f["amount"]).alias("_a_text"),
+        F.try_variant_get(f["amount"], "$", "decimal(18,2)").alias("_a_num"),
         _absent_default(f["accountCode"], "").alias("account_code"),
         _absent_default(f["accountName"], "").alias("account_name"),
         _absent_default(f["code"], "").alias("coa_code"),
         _absent_default(f["name"], "").alias("coa_name"),
         _absent_default(f["description"], "").alias("description"),
         _text(f["customerName"]).alias("customer_name"),
+    ]
+
+
+def typed_item(as_of=None) -> list[Column]:
+    """Second step: dates, amounts and the first failing rule from ``item_pieces`` columns."""
+    as_of_col = F.lit(as_of or DEFAULT_AS_OF).cast("date")
+    rd = F.col("_rd")
+    parsed_date = F.try_to_date(F.substring_index(rd, "T", 1), "yyyy-M-d")
+    date_given = rd.isNotNull() & (rd != "")
+    bad_date = date_given & parsed_date.isNull()
+    atext = F.col("_a_text")
+    is_str = F.col("_a_type") == "STRING"
+    empty_str = is_str & (atext == "")
+    str_amount = F.when(is_str & atext.rlike(PLAIN_DECIMAL), atext.try_cast("decimal(18,2)"))
+    num_amount = F.when(F.col("_a_type").rlike(_NUMERIC_TYPES), F.col("_a_num"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    amount = F.when(F.col("_a_missing") | empty_str, zero).otherwise(F.coalesce(str_amount, num_amount))
+    reason = (F.when(~F.col("is_object"), F.lit(REASON_CODES["not_object"]))
+              .when(F.col("null_account"), F.lit(REASON_CODES["null_account"]))
+              .when(bad_date, F.lit(REASON_CODES["bad_date"]))
+              .when(amount.isNull(), F.lit(REASON_CODES["bad_amount"])))
+    return [
+        F.col("is_object"), reason.alias("reason_code"),
+        F.when(date_given, parsed_date).otherwise(as_of_col).alias("tx_date"),
+        "account_code", "account_name", "coa_code", "coa_name", "description", "customer_name",
         amount.alias("amount"),
-    )
+    ]
 
 
 def item_fields(item: Column) -> Column:
     """The eight item keys of one ``reportData`` element as variants; NULL when not an object."""
     return F.try_variant_get(item, "$", _ITEM_STRUCT)
-
-
-def parse_item(item: Column, pos: Column, as_of=None) -> Column:
-    """Typed fields, validity and first failing rule of the item at 0-based ``pos``."""
-    return _parse_item(item_fields(item), pos, F.lit(as_of or DEFAULT_AS_OF).cast("date"))

@@ -45,9 +45,13 @@ def exploded_items(raw: DataFrame, as_of=None) -> DataFrame:
                       rj.report_level_reason(F.col("doc")).alias("level_reason")))
     ex = parsed.select("report_id", "company_id", "level_reason",
                        F.posexplode_outer(rj.report_items(F.col("doc"))).alias("pos", "item"))
-    it = rj.parse_item(F.col("item"), F.col("pos"), as_of)
-    return ex.select("report_id", "company_id", "level_reason", it.alias("it")).select(
-        "report_id", "company_id", "level_reason", "it.*")
+    # Two projections: every variant lookup once, then dates, amounts and rules on plain
+    # columns, so no lookup is repeated inside the rule expressions.
+    base = ["report_id", "company_id", "level_reason",
+            (F.col("pos") + 1).cast("int").alias("line_no")]
+    pieces = ex.select(*base, rj.item_fields(F.col("item")).alias("f")).select(
+        "report_id", "company_id", "level_reason", "line_no", *rj.item_pieces(F.col("f")))
+    return pieces.select("report_id", "company_id", "level_reason", "line_no", *rj.typed_item(as_of))
 
 
 def report_outcomes(items: DataFrame) -> DataFrame:

@@ -146,4 +146,16 @@ METRIC_TRANSACTIONS_SQL = f"""
 SELECT * FROM ledger_lines WHERE {next(m.sql_filter for m in CATALOGUE if m.name == 'advisory_expense')}
 """
 
+def _localized_sql() -> str:
+    from ledgerlens.functions.catalogue import metric_name_tr_sql
+    from ledgerlens.functions.display import amount_text_sql, month_label_tr_sql
+
+    return f"""
+SELECT company_id, month, metric_name, {month_label_tr_sql('month')} AS month_label_tr,
+  {metric_name_tr_sql('metric_name')} AS metric_name_tr, {amount_text_sql('value')} AS value_formatted
+FROM ({KPI_SQL}) k
+"""
+
+
+LOCALIZED_KPIS_SQL = _localized_sql()
 CATALOGUE_NAMES = metric_names()

@@ -150,8 +150,13 @@ SELECT j.* FROM j WHERE EXISTS (SELECT 1 FROM k WHERE k.company_id = j.company_i
 
 
 def metrics_overview_sql(kpi_sql: str) -> str:
+    from ledgerlens.functions.catalogue import metric_name_tr_sql
+    from ledgerlens.functions.display import amount_text_sql
+
     return f"""
-SELECT o.company_id, o.month, o.metric_name,
+SELECT o.company_id, o.month, o.metric_name, {metric_name_tr_sql('o.metric_name')} AS metric_name_tr,
+  CASE WHEN prev IS NULL OR prev = 0 THEN '-' ELSE {amount_text_sql('prev')} END AS prev_formatted,
+  CASE WHEN curr IS NULL OR curr = 0 THEN '-' ELSE {amount_text_sql('curr')} END AS curr_formatted,
   CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE CAST(prev AS DOUBLE) END AS prev_value,
   CASE WHEN curr IS NULL OR curr = 0 THEN NULL ELSE CAST(curr AS DOUBLE) END AS curr_value,
   CASE WHEN prev IS NOT NULL AND prev <> 0 AND curr IS NOT NULL AND curr <> prev

@@ -19,6 +19,7 @@ CASES = [
     ("kpis_for_month", kpi_jobs.kpis_for_month, metrics.KPIS_FOR_MONTH_SQL),
     ("latest_month", kpi_jobs.latest_month, metrics.LATEST_MONTH_SQL),
     ("available_months", kpi_jobs.available_months, metrics.AVAILABLE_MONTHS_SQL),
+    ("localized_kpis", kpi_jobs.localized_kpis, metrics.LOCALIZED_KPIS_SQL),
     ("kpis_with_change", kpi_jobs.kpis_with_change, signals.KPIS_WITH_CHANGE_SQL),
     ("mom_change", kpi_jobs.mom_change, signals.MOM_CHANGE_SQL),
     ("yoy_change", kpi_jobs.yoy_change, signals.YOY_CHANGE_SQL),

@@ -25,8 +25,7 @@ CASES = [
     ("metric_flag_rates", review_jobs.metric_flag_rates, insights.METRIC_FLAG_RATES_SQL),
 ]
 
-COLUMNS = {"metrics_overview": ["company_id", "month", "metric_name", "prev_value", "curr_value",
-                                "pct_change", "is_anomalous"]}
+COLUMNS: dict[str, list[str]] = {}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
