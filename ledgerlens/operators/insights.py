@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.contributors import counterparty_label
@@ -75,14 +75,14 @@ def mute_likelihood(anomalies: DataFrame, updates: DataFrame, prior_weight: floa
          .withColumn("_outcome", F.coalesce("_u", F.lower(F.trim("status")))))
     triaged = a.filter(F.col("_outcome").isin("muted", "confirmed")).withColumn(
         "_m", (F.col("_outcome") == "muted").cast("double"))
-    # One row per metric; the overall rate is a window over that small table.
-    everything = Window.partitionBy()
-    by_metric = (triaged.groupBy("metric_name").agg(F.sum("_m").alias("_mm"), F.count(F.lit(1)).alias("_mn"))
-                 .withColumn("_p0", F.sum("_mm").over(everything) / F.sum("_mn").over(everything)))
+    by_metric = triaged.groupBy("metric_name").agg(F.sum("_m").alias("_mm"), F.count(F.lit(1)).alias("_mn"))
+    # The overall rate is one row; it is joined on a constant key (a one-row broadcast).
+    overall = triaged.agg(F.avg("_m").alias("_p0")).withColumn("_one", F.lit(1))
     by_pair = triaged.groupBy("company_id", "metric_name").agg(F.sum("_m").alias("_cm"),
                                                                F.count(F.lit(1)).alias("_cn"))
     w = F.lit(float(prior_weight))
-    scored = (a.filter(F.col("_outcome") == "open")
+    scored = (a.filter(F.col("_outcome") == "open").withColumn("_one", F.lit(1))
+              .join(F.broadcast(overall), "_one", "left")
               .join(by_metric, "metric_name", "left").join(by_pair, ["company_id", "metric_name"], "left"))
     overall = F.coalesce(F.col("_p0"), F.lit(0.0))
     metric_rate = (F.coalesce("_mm", F.lit(0.0)) + w * overall) / (F.coalesce("_mn", F.lit(0)) + w)
