@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import contributors, ingest, merges, metrics, signals
+from ledgerlens.plans.loading import load_pending_reports
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
 
-def refreshed_ledger(t: LedgerTables) -> DataFrame:
+def refreshed_ledger(t: LedgerTables, store: TableStore) -> DataFrame:
     """The ledger after a run: forced refreshes drop replaced lines, pending reports append."""
     kept = ingest.ledger_without_replaced(t.period_requests, t.raw_reports, t.ledger_lines)
-    added = ingest.new_lines(t.raw_reports, ingest.pending_outcomes(t.raw_reports, t.ledger_lines))
+    _, added = load_pending_reports(store, t.raw_reports, t.ledger_lines)
     return kept.select(*ingest.LEDGER_COLUMNS).unionByName(added.select(*ingest.LEDGER_COLUMNS))
 
 
@@ -22,7 +23,7 @@ def upsert_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "upsert_kpis")
     existing = metrics.monthly_kpis(t.ledger_lines)
-    incoming = metrics.monthly_kpis(refreshed_ledger(t))
+    incoming = metrics.monthly_kpis(refreshed_ledger(t, store))
     return store.write(merges.upsert_kpis(existing, incoming), "monthly_kpis")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import backlog, contributors, ingest, merges, metrics, narrative, signals
+from ledgerlens.plans.loading import load_pending_reports
 from ledgerlens.sources import fetch as fetching
 from ledgerlens.sources.inference import run_model
 from ledgerlens.sources.report_files import read_report_files
@@ -80,10 +81,9 @@ def detection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append new lines once, recompute all KPIs, rerun detection and merge, keeping triage."""
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "detection_refresh_run")
-    outcomes = store.write(ingest.pending_outcomes(t.raw_reports, t.ledger_lines), "load_outcomes")
-    ledger = store.write(t.ledger_lines.select(*ingest.LEDGER_COLUMNS)
-                         .unionByName(ingest.new_lines(t.raw_reports, outcomes)), "ledger_lines",
-                         partition_by=["month"])
+    outcomes, lines = load_pending_reports(store, t.raw_reports, t.ledger_lines)
+    ledger = store.write(t.ledger_lines.select(*ingest.LEDGER_COLUMNS).unionByName(lines), "ledger_lines",
+                         partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
     store.write(ingest.reports_with_new_status(t.raw_reports, outcomes), "raw_reports")
     detected = refresh_detection(store, ledger, t.anomalies)
     return merges.upsert_anomalies(t.anomalies, detected).select(
@@ -109,10 +109,10 @@ def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies:
     registered = ingest.register_companies(companies, incoming, incoming.select("company_id"))
     store.write(ingest.company_table(registered, companies), "companies")
     bronze = store.write(ingest.ingest_reports(incoming.limit(0), incoming), "raw_reports_new")
-    outcomes = store.write(ingest.pending_outcomes(bronze, ledger), "load_outcomes")
+    outcomes, lines = load_pending_reports(store, bronze, ledger)
     store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
-    new_ledger = store.write(ledger.select(*ingest.LEDGER_COLUMNS).unionByName(ingest.new_lines(bronze, outcomes)),
-                             "ledger_lines", partition_by=["month"])
+    new_ledger = store.write(ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
+                             "ledger_lines", partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
     detected = refresh_detection(store, new_ledger, stored_anomalies)
     keyed = detected.select(merges.stable_id(*[F.col(c) for c in KPI_KEY]).alias("anomaly_id"), *KPI_KEY)
     fresh = store.write(contributors.top_contributors(keyed, new_ledger, top_n, coverage), "fresh_contributors")
@@ -176,10 +176,10 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
     bronze = store.write(bronze_old.unionByName(ingest.ingest_reports(bronze_old, incoming)), "raw_reports_ingested")
     companies = store.write(ingest.enrich_companies(companies, bronze)
                             .join(companies.select("company_id", "created_at"), "company_id"), "companies")
-    outcomes = store.write(ingest.pending_outcomes(bronze, kept_ledger), "load_outcomes")
+    outcomes, lines = load_pending_reports(store, bronze, kept_ledger)
     raw_final = store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
-    ledger = store.write(kept_ledger.select(*ingest.LEDGER_COLUMNS).unionByName(ingest.new_lines(bronze, outcomes)),
-                         "ledger_lines", partition_by=["month"])
+    ledger = store.write(kept_ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
+                         "ledger_lines", partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
     refresh_detection(store, ledger, t.anomalies)
     anomalies = store.read("anomalies")
     todo = anomalies.join(t.anomaly_contributors.select("anomaly_id"), "anomaly_id", "left_anti")

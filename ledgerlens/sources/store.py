@@ -40,8 +40,17 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new table and return it read back from the files."""
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
+              cluster_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new table and return it read back from the files.
+
+        With ``partition_by`` the rows are first range-partitioned on the partition columns
+        and then ``cluster_by``: each task writes a contiguous run of partition values (few
+        files), task sizes stay balanced even when one value is large, and rows sharing a
+        cluster key sit together in row groups whose statistics then skip well.
+        """
+        if partition_by:
+            df = df.repartitionByRange(*partition_by, *(cluster_by or []))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

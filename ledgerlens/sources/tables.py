@@ -22,9 +22,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Tables large enough that every task slot should share their scan, with the columns
+#: whose hash spreads their rows evenly (no key holds many rows).
+WIDE_TABLES = {"ledger_lines": ("source_report_id", "line_no"), "raw_reports": ("report_id",)}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df, WIDE_TABLES[name]) if name in WIDE_TABLES else df
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A table stored as a few large row groups is read by a few tasks, which then do all the
+    parsing, tagging and partial aggregation alone. When the scan is narrower than the
+    cluster, rows are hashed on near-unique ``keys`` to all slots (one shuffle, no sort,
+    unlike a round-robin split); a scan that already has enough splits, the large-data
+    case, is left as it is. Column pruning and filters still reach the scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
 
 
 class LedgerTables:

@@ -154,3 +154,17 @@ SQL_CASES = [
 def test_ingest_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_load_jobs_equal_operators(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    raw = spark.read.parquet(f"{base}/raw_reports.parquet")
+    ledger = spark.read.parquet(f"{base}/ledger_lines.parquet")
+    cols = ingest.LEDGER_COLUMNS
+    job = Counter(tuple(r) for r in ingest_jobs.append_transactions(spark, base).select(*cols).collect())
+    op = Counter(tuple(r) for r in ingest.append_transactions(raw, ledger).select(*cols).collect())
+    assert job == op
+    job_s = {tuple(r) for r in ingest_jobs.normalize_pending_reports(spark, base).collect()}
+    op_s = {tuple(r) for r in ingest.normalize_pending_reports(raw, ledger).collect()}
+    assert job_s == op_s
