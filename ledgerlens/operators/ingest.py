@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import report_json as rj
 
 PERIOD_KEY = ["company_id", "period_start", "period_end"]
-#: Clustering of the stored ledger inside each month partition.
-LEDGER_CLUSTER = ["company_id", "source_report_id", "line_no"]
+#: Order of rows inside each stored ledger file: month first, so month filters skip row
+#: groups by their statistics, then company.
+LEDGER_ORDER = ["month", "company_id", "source_report_id", "line_no"]
 LEDGER_COLUMNS = ["source_report_id", "line_no", "company_id", "tx_date", "month", "account_code",
                   "account_name", "coa_code", "coa_name", "description", "customer_name", "amount"]
 

@@ -69,8 +69,18 @@ def unknown_companies(companies: DataFrame, sources: dict[str, DataFrame]) -> Da
 
 
 def duplicate_line_audit(ledger: DataFrame) -> DataFrame:
-    """Ledger rows stored more than once (all twelve columns equal, NULL equal to NULL)."""
-    return (ledger.groupBy(*ingest.LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Ledger rows stored more than once (all twelve columns equal, NULL equal to NULL).
+
+    Two passes keep the shuffle small: first only an 8-byte hash of each row is counted
+    (reduced map-side), then the rows whose hash repeats are grouped on all columns, which
+    also discards hash collisions; equal rows always share a hash, so no copy is missed. Nothing is removed from the ledger.
+    """
+    cols = ingest.LEDGER_COLUMNS
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    repeated = (ledger.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("_h"))
+    candidates = ledger.select(*cols, row_hash.alias("_h")).join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1)
             .select("source_report_id", "line_no", "company_id", "tx_date", "amount", "copies"))
 

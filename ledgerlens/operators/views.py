@@ -38,13 +38,14 @@ def metrics_overview(kpis: DataFrame, anomalies: DataFrame) -> DataFrame:
                     F.coalesce("is_anomalous", F.lit(False)).alias("is_anomalous")))
 
 
-def month_summary(kpis: DataFrame, anomalies: DataFrame) -> DataFrame:
+def month_summary(kpis: DataFrame, anomalies: DataFrame, overview: DataFrame | None = None) -> DataFrame:
     """Headline counts per company-month: metrics shown, anomalies, and how many rose or fell.
 
     A change that rounds to zero or is missing counts as a fall, as the month view shows it.
+    ``overview`` may pass an already computed ``metrics_overview``.
     """
-    shown = (metrics_overview(kpis, anomalies).groupBy("company_id", "month")
-             .agg(F.count(F.lit(1)).alias("total_metrics")))
+    overview = metrics_overview(kpis, anomalies) if overview is None else overview
+    shown = overview.groupBy("company_id", "month").agg(F.count(F.lit(1)).alias("total_metrics"))
     up = F.coalesce(F.bround(F.col("pct_change"), 1) > 0, F.lit(False))
     counts = anomalies.groupBy("company_id", "month").agg(
         F.count(F.lit(1)).alias("total_anomalies"), F.count_if(up).alias("positive_anomalies"))
@@ -201,3 +202,12 @@ def _sql():
 
 
 METRICS_OVERVIEW_SQL, MONTH_SUMMARY_SQL, MONTH_COMPLETENESS_SQL = _sql()
+
+
+def company_info(companies: DataFrame, requested: DataFrame) -> DataFrame:
+    """Name and business model for each requested ``company_id``; ``known`` is false for ids
+    that are not registered (their name shows as ``Unknown``)."""
+    c = companies.select("company_id", "name", "business_model", F.lit(True).alias("known"))
+    return (requested.select("company_id").distinct().join(c, "company_id", "left")
+            .select("company_id", F.coalesce("name", F.lit("Unknown")).alias("name"), "business_model",
+                    F.coalesce("known", F.lit(False)).alias("known")))

@@ -84,11 +84,20 @@ def anomaly_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return _details(LedgerTables(spark, base_dir))
 
 
-def month_views(t: LedgerTables, with_reports: bool = True) -> DataFrame:
-    """One nested month document per (company, KPI month)."""
+def month_views(t: LedgerTables, with_reports: bool = True, store: TableStore | None = None) -> DataFrame:
+    """One nested month document per (company, KPI month).
+
+    With a ``store`` the KPI table and the metric overview are written once and read
+    back, since the documents use each of them more than once.
+    """
     kpis = metrics.monthly_kpis(t.ledger_lines)
+    if store is not None:
+        kpis = store.write(kpis, "monthly_kpis")
     key = ["company_id", "month"]
-    overview = views.metrics_overview(kpis, t.anomalies).withColumn("_cm", F.struct(*key))
+    overview_rows = views.metrics_overview(kpis, t.anomalies)
+    if store is not None:
+        overview_rows = store.write(overview_rows, "metrics_overview")
+    overview = overview_rows.withColumn("_cm", F.struct(*key))
     o_fields = [c for c in overview.columns if c not in ("company_id", "month", "_cm")]
     ov = views.sorted_array(overview, "_cm", [F.col("metric_name").asc()], [F.col(c) for c in o_fields],
                             "metrics_overview").select("_cm.*", "metrics_overview")
@@ -96,7 +105,7 @@ def month_views(t: LedgerTables, with_reports: bool = True) -> DataFrame:
     d_fields = [c for c in det.columns if c not in ("company_id", "month", "_cm")]
     dt = views.sorted_array(det, "_cm", [F.col("severity_score").desc_nulls_first(), F.col("anomaly_id").asc()],
                             [F.col(c) for c in d_fields], "anomalies").select("_cm.*", "anomalies")
-    summary = views.month_summary(kpis, t.anomalies)
+    summary = views.month_summary(kpis, t.anomalies, overview_rows)
     comp = t.companies.select("company_id", F.struct(F.col("company_id").alias("id"), "name", "business_model")
                               .alias("company"))
     doc = (summary.join(comp, "company_id", "left").join(ov, key, "left").join(dt, key, "left")
@@ -116,20 +125,30 @@ def month_views(t: LedgerTables, with_reports: bool = True) -> DataFrame:
 
 
 def month_view_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return month_views(LedgerTables(spark, base_dir))
+    store = TableStore.for_run(spark, "month_view_documents")
+    return month_views(LedgerTables(spark, base_dir), store=store)
 
 
 def export_month_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the month documents as JSON lines, null fields and non-ASCII text kept."""
     store = TableStore.for_run(spark, "export_month_views")
-    docs = month_views(LedgerTables(spark, base_dir))
+    docs = month_views(LedgerTables(spark, base_dir), store=store)
     docs.write.option("ignoreNullFields", False).json(store.path("month_views"))
     return spark.read.json(store.path("month_views"), schema=docs.schema)
 
 
 def prompt_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every prompt a run would send, per company-month, with its payload; no model is called."""
-    t = LedgerTables(spark, base_dir)
+    """Every prompt a run would send, per company-month, with its payload; no model is called.
+
+    The prompts are written as JSON lines (one object per prompt) and returned.
+    """
+    store = TableStore.for_run(spark, "prompt_export")
+    prompts = _all_prompts(LedgerTables(spark, base_dir))
+    prompts.write.option("ignoreNullFields", False).json(store.path("prompts"))
+    return spark.read.schema(prompts.schema).json(store.path("prompts"))
+
+
+def _all_prompts(t: LedgerTables) -> DataFrame:
     a = t.anomalies.select("anomaly_id", "company_id", "month")
     todo = t.anomalies.join(t.anomaly_highlights.select("anomaly_id"), "anomaly_id", "left_anti")
     hp = (narrative.highlight_prompts(_payloads(t, todo)).join(a, "anomaly_id")

@@ -83,7 +83,7 @@ def detection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "detection_refresh_run")
     outcomes, lines = load_pending_reports(store, t.raw_reports, t.ledger_lines)
     ledger = store.write(t.ledger_lines.select(*ingest.LEDGER_COLUMNS).unionByName(lines), "ledger_lines",
-                         partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
+                         cluster_by=ingest.LEDGER_ORDER)
     store.write(ingest.reports_with_new_status(t.raw_reports, outcomes), "raw_reports")
     detected = refresh_detection(store, ledger, t.anomalies)
     return merges.upsert_anomalies(t.anomalies, detected).select(
@@ -112,7 +112,7 @@ def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies:
     outcomes, lines = load_pending_reports(store, bronze, ledger)
     store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
     new_ledger = store.write(ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
-                             "ledger_lines", partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
+                             "ledger_lines", cluster_by=ingest.LEDGER_ORDER)
     detected = refresh_detection(store, new_ledger, stored_anomalies)
     keyed = detected.select(merges.stable_id(*[F.col(c) for c in KPI_KEY]).alias("anomaly_id"), *KPI_KEY)
     fresh = store.write(contributors.top_contributors(keyed, new_ledger, top_n, coverage), "fresh_contributors")
@@ -179,7 +179,7 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
     outcomes, lines = load_pending_reports(store, bronze, kept_ledger)
     raw_final = store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
     ledger = store.write(kept_ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
-                         "ledger_lines", partition_by=["month"], cluster_by=ingest.LEDGER_CLUSTER)
+                         "ledger_lines", cluster_by=ingest.LEDGER_ORDER)
     refresh_detection(store, ledger, t.anomalies)
     anomalies = store.read("anomalies")
     todo = anomalies.join(t.anomaly_contributors.select("anomaly_id"), "anomaly_id", "left_anti")

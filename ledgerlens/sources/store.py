@@ -46,11 +46,14 @@ class TableStore:
 
         With ``partition_by`` the rows are first range-partitioned on the partition columns
         and then ``cluster_by``: each task writes a contiguous run of partition values (few
-        files), task sizes stay balanced even when one value is large, and rows sharing a
-        cluster key sit together in row groups whose statistics then skip well.
+        files), and task sizes stay balanced even when one value is large. With only
+        ``cluster_by`` each task sorts its rows on those columns, so row-group statistics
+        let filters on them skip most of every file without a shuffle.
         """
         if partition_by:
             df = df.repartitionByRange(*partition_by, *(cluster_by or []))
+        elif cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

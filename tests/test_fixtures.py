@@ -214,3 +214,10 @@ def test_reply_parsing(spark, reply, tr, en):
     df = spark.createDataFrame([(reply,)], "reply string")
     r = df.select(parse_highlight_reply(df.reply).alias("p")).collect()[0].p
     assert (r.tr_text, r.en_text) == (tr, en)
+
+
+def test_company_info_marks_unknown_ids(spark):
+    companies = spark.createDataFrame([("a", "Alpha", "Retail")], "company_id string, name string, business_model string")
+    ids = spark.createDataFrame([("a",), ("b",), ("a",)], "company_id string")
+    got = {r.company_id: (r.name, r.business_model, r.known) for r in views.company_info(companies, ids).collect()}
+    assert got == {"a": ("Alpha", "Retail", True), "b": ("Unknown", None, False)}
