@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import metric_name_tr
@@ -72,18 +72,25 @@ def month_completeness(kpis: DataFrame, anomalies: DataFrame, contributors: Data
 
 
 def sorted_array(df: DataFrame, key: str, order: list[Column], fields: list[Column], name: str) -> DataFrame:
-    """Collect ``fields`` per ``key`` into an array sorted by ``order`` (rank collected, then dropped)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    ranked = df.select(key, F.struct(F.row_number().over(w).alias("_rank"), *fields).alias("_s"))
-    return (ranked.groupBy(key).agg(F.array_sort(F.collect_list("_s")).alias("_a"))
-            .select(key, F.transform("_a", lambda s: s.dropFields("_rank")).alias(name)))
+    """Collect ``fields`` per ``key`` into an array sorted by ``order``.
+
+    ``order`` lists sort keys compared ascending with NULLs first (negate a number to sort
+    it descending). The keys lead each collected struct, ``array_sort`` orders the structs,
+    and the keys are dropped again: one aggregation, no window. Only use it for groups
+    with a bounded number of rows (one anomaly's contributors or evidence, one month's
+    metrics).
+    """
+    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
+    collected = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*keys, *fields))).alias("_a"))
+    drop = [f"_k{i}" for i in range(len(order))]
+    return collected.select(key, F.transform("_a", lambda s: s.dropFields(*drop)).alias(name))
 
 
 def contributor_entries(contributors: DataFrame) -> DataFrame:
     """Stored contributors per anomaly as display entries, largest |amount| first."""
     return sorted_array(
         contributors, "anomaly_id",
-        [F.abs("amount").desc(), F.col("label").asc(), F.col("contributor_id").asc()],
+        [-F.abs("amount"), F.col("label"), F.col("contributor_id")],
         [F.col("label"), F.col("amount").cast("double").alias("amount"),
          amount_text(F.col("amount")).alias("amount_formatted"),
          F.bround(F.col("share_of_total") * 100, 1).alias("share_pct")],
@@ -101,7 +108,7 @@ def anomaly_details(anomalies: DataFrame, contributors: DataFrame, highlights: D
     from ledgerlens.operators.backlog import highlight_texts
 
     ev = sorted_array(
-        evidence, "anomaly_id", [F.col("position").asc()],
+        evidence, "anomaly_id", [F.col("position")],
         [F.date_format("tx_date", "yyyy-MM-dd").alias("date"), "account_code", "account_name", "coa_code",
          "coa_name", "description", "customer_name", F.col("amount").cast("double").alias("amount"),
          amount_text(F.col("amount")).alias("amount_formatted")],

@@ -99,11 +99,11 @@ def month_views(t: LedgerTables, with_reports: bool = True, store: TableStore |
         overview_rows = store.write(overview_rows, "metrics_overview")
     overview = overview_rows.withColumn("_cm", F.struct(*key))
     o_fields = [c for c in overview.columns if c not in ("company_id", "month", "_cm")]
-    ov = views.sorted_array(overview, "_cm", [F.col("metric_name").asc()], [F.col(c) for c in o_fields],
+    ov = views.sorted_array(overview, "_cm", [F.col("metric_name")], [F.col(c) for c in o_fields],
                             "metrics_overview").select("_cm.*", "metrics_overview")
     det = _details(t).withColumn("_cm", F.struct(*key))
     d_fields = [c for c in det.columns if c not in ("company_id", "month", "_cm")]
-    dt = views.sorted_array(det, "_cm", [F.col("severity_score").desc_nulls_first(), F.col("anomaly_id").asc()],
+    dt = views.sorted_array(det, "_cm", [-F.col("severity_score"), F.col("anomaly_id")],
                             [F.col(c) for c in d_fields], "anomalies").select("_cm.*", "anomalies")
     summary = views.month_summary(kpis, t.anomalies, overview_rows)
     comp = t.companies.select("company_id", F.struct(F.col("company_id").alias("id"), "name", "business_model")

@@ -224,3 +224,45 @@ def test_insight_and_quality_shapes(spark, data_root):
     rules = {r.rule for r in review_jobs.constraint_violations(spark, base).collect()}
     assert len(rules) == 11
     assert insights.REASONS == ("yoy_and_rolling", "yoy", "rolling", "zscore")
+
+
+def _amount_text(a):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    a = abs(Decimal(a))
+    if a >= 1000000:
+        return f"{(a / Decimal(1000000)).quantize(Decimal('0.1'), ROUND_HALF_EVEN)}M TL"
+    if a >= 1000:
+        return f"{(a / Decimal(1000)).quantize(Decimal('1'), ROUND_HALF_EVEN)}k TL"
+    return f"{a.quantize(Decimal('1'), ROUND_HALF_EVEN)} TL"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_anomaly_payloads_match_python(spark, data_root, folder):
+    from helpers import duck
+    from ledgerlens.operators.contributors import evidence_sql
+
+    base = f"{data_root}/{folder}"
+    names = {r["company_id"]: (r["name"], r["business_model"]) for r in _rows(data_root, folder, "companies")}
+    contrib = defaultdict(list)
+    for c in _rows(data_root, folder, "anomaly_contributors"):
+        contrib[c["anomaly_id"]].append(c)
+    evidence = defaultdict(list)
+    for e in duck(base).sql(evidence_sql(5)).fetchall():
+        evidence[e[0]].append(e)
+    got = {r.anomaly_id: r for r in narrative_jobs.anomaly_payloads(spark, base).collect()}
+    anomalies = _rows(data_root, folder, "anomalies")
+    assert set(got) == {a["anomaly_id"] for a in anomalies}
+    for a in anomalies:
+        r = got[a["anomaly_id"]]
+        name, model = names.get(a["company_id"], ("Unknown", None))
+        assert (r.company_name, r.business_model, r.month_text) == (name, model, a["month"].isoformat())
+        assert r.prev_value == (float(a["prev_value"]) if a["prev_value"] else None)
+        assert r.curr_value == float(a["curr_value"])
+        cs = sorted(contrib[a["anomaly_id"]], key=lambda c: (-abs(c["amount"]), c["label"], c["contributor_id"]))
+        assert [(c.label, c.amount, c.amount_formatted) for c in r.contributors] == \
+            [(c["label"], float(c["amount"]), _amount_text(c["amount"])) for c in cs]
+        assert all(abs(c.share_pct - x["share_of_total"] * 100) <= 0.05 + 1e-9 for c, x in zip(r.contributors, cs))
+        ev = sorted(evidence[a["anomaly_id"]], key=lambda e: e[1])
+        assert [(e.date, e.description, e.customer, e.amount) for e in r.evidence] == \
+            [(e[2].isoformat(), e[7], e[8], float(e[9])) for e in ev]
