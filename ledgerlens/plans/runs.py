@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import backlog, contributors, ingest, merges, metrics, narrative, signals
-from ledgerlens.plans.loading import load_pending_reports
+from ledgerlens.plans.loading import append_lines, load_pending_reports
 from ledgerlens.sources import fetch as fetching
 from ledgerlens.sources.inference import run_model
 from ledgerlens.sources.report_files import read_report_files
@@ -82,8 +82,7 @@ def detection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "detection_refresh_run")
     outcomes, lines = load_pending_reports(store, t.raw_reports, t.ledger_lines)
-    ledger = store.write(t.ledger_lines.select(*ingest.LEDGER_COLUMNS).unionByName(lines), "ledger_lines",
-                         cluster_by=ingest.LEDGER_ORDER)
+    ledger = append_lines(store, t.ledger_lines, lines)
     store.write(ingest.reports_with_new_status(t.raw_reports, outcomes), "raw_reports")
     detected = refresh_detection(store, ledger, t.anomalies)
     return merges.upsert_anomalies(t.anomalies, detected).select(
@@ -111,8 +110,7 @@ def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies:
     bronze = store.write(ingest.ingest_reports(incoming.limit(0), incoming), "raw_reports_new")
     outcomes, lines = load_pending_reports(store, bronze, ledger)
     store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
-    new_ledger = store.write(ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
-                             "ledger_lines", cluster_by=ingest.LEDGER_ORDER)
+    new_ledger = append_lines(store, ledger, lines)
     detected = refresh_detection(store, new_ledger, stored_anomalies)
     keyed = detected.select(merges.stable_id(*[F.col(c) for c in KPI_KEY]).alias("anomaly_id"), *KPI_KEY)
     fresh = store.write(contributors.top_contributors(keyed, new_ledger, top_n, coverage), "fresh_contributors")
@@ -178,8 +176,8 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
                             .join(companies.select("company_id", "created_at"), "company_id"), "companies")
     outcomes, lines = load_pending_reports(store, bronze, kept_ledger)
     raw_final = store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
-    ledger = store.write(kept_ledger.select(*ingest.LEDGER_COLUMNS).unionByName(lines),
-                         "ledger_lines", cluster_by=ingest.LEDGER_ORDER)
+    store.write(replaced, "ledger_removed_reports")
+    ledger = append_lines(store, kept_ledger, lines)
     refresh_detection(store, ledger, t.anomalies)
     anomalies = store.read("anomalies")
     todo = anomalies.join(t.anomaly_contributors.select("anomaly_id"), "anomaly_id", "left_anti")
