@@ -244,3 +244,28 @@ SEVERITY_SCORE_SQL = signals_sql(_KPI, f"company_id, month, metric_name, {SEVERI
 CLASSIFY_ANOMALIES_SQL = (_signals_sql(_KPI) + f"SELECT company_id, month, metric_name, reason FROM "
                           f"(SELECT *, {_reason_sql(50.0, 40.0, 3.0)} AS reason FROM sig) x WHERE reason IS NOT NULL")
 DETECT_ANOMALIES_SQL = detection_sql(_KPI)
+
+
+def yoy_misaligned_months(kpis: DataFrame) -> DataFrame:
+    """KPI-months whose year-over-year signal compares with another month than last year's.
+
+    "Last year" is twelve rows back in a series, so after a missing month the compared row
+    lies more than twelve calendar months back. One row per KPI row with a compared row
+    that is not exactly twelve months earlier, with that month and the distance in months.
+    """
+    back = F.lag("month", 12).over(_series())
+    df = kpis.select(*KPI_KEY, back.alias("compared_month"))
+    apart = (F.year("month") * 12 + F.month("month")) - (F.year("compared_month") * 12 + F.month("compared_month"))
+    return (df.filter(F.col("compared_month").isNotNull())
+            .select(*KPI_KEY, "compared_month", apart.cast("int").alias("months_apart"))
+            .filter(F.col("months_apart") != 12))
+
+
+YOY_MISALIGNED_MONTHS_SQL = f"""
+SELECT company_id, month, metric_name, compared_month,
+  CAST((year(month) * 12 + month(month)) - (year(compared_month) * 12 + month(compared_month)) AS INTEGER) AS months_apart
+FROM (SELECT *, LAG(month, 12) OVER (PARTITION BY company_id, metric_name ORDER BY month) AS compared_month
+      FROM ({_KPI}) k) x
+WHERE compared_month IS NOT NULL
+  AND (year(month) * 12 + month(month)) - (year(compared_month) * 12 + month(compared_month)) <> 12
+"""

@@ -78,6 +78,11 @@ def rolling_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     return signals.rolling_zscore(_kpis(spark, base_dir))
 
 
+def yoy_misaligned_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI-months whose year-over-year comparison is not with the same month last year."""
+    return signals.yoy_misaligned_months(_kpis(spark, base_dir))
+
+
 def severity_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return signals.severity_score(_kpis(spark, base_dir))
 

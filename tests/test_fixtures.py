@@ -221,3 +221,11 @@ def test_company_info_marks_unknown_ids(spark):
     ids = spark.createDataFrame([("a",), ("b",), ("a",)], "company_id string")
     got = {r.company_id: (r.name, r.business_model, r.known) for r in views.company_info(companies, ids).collect()}
     assert got == {"a": ("Alpha", "Retail", True), "b": ("Unknown", None, False)}
+
+
+def test_misaligned_year_back_after_a_gap(spark):
+    series = [100] * 14
+    series[5] = None
+    rows = signals.yoy_misaligned_months(_kpis(spark, {"payroll": series})).collect()
+    assert [(r.month, r.compared_month, r.months_apart) for r in rows] == [
+        (dt.date(2021, 2, 1), dt.date(2020, 1, 1), 13)]

@@ -26,6 +26,7 @@ CASES = [
     ("rolling_deviation", kpi_jobs.rolling_deviation, signals.ROLLING_DEVIATION_SQL),
     ("rolling_zscore", kpi_jobs.rolling_zscore, signals.ROLLING_ZSCORE_SQL),
     ("severity_score", kpi_jobs.severity_score, signals.SEVERITY_SCORE_SQL),
+    ("yoy_misaligned_months", kpi_jobs.yoy_misaligned_months, signals.YOY_MISALIGNED_MONTHS_SQL),
     ("classify_anomalies", kpi_jobs.classify_anomalies, signals.CLASSIFY_ANOMALIES_SQL),
     ("detect_anomalies", kpi_jobs.detect_anomalies, signals.DETECT_ANOMALIES_SQL),
 ]
