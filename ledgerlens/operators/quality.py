@@ -7,7 +7,7 @@ then compare that small table with the dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics
@@ -154,3 +154,34 @@ TRANSACTION_DATE_RANGE_SQL = """
 SELECT c.company_id, MIN(l.tx_date) AS first_date, MAX(l.tx_date) AS last_date
 FROM companies c LEFT JOIN ledger_lines l USING (company_id) GROUP BY c.company_id
 """
+
+
+# Turkish letters and their plain Latin forms, used when folding labels.
+TURKISH_FOLD_FROM = "çğıöşü"
+TURKISH_FOLD_TO = "cgiosu"
+
+
+def folded_label(label: Column) -> Column:
+    """A comparison key for a label: lower case, outer spaces removed, combining marks
+    dropped (so composed and decomposed forms agree) and Turkish letters mapped to Latin."""
+    lowered = F.lower(F.trim(label))
+    unmarked = F.regexp_replace(lowered, r"\p{M}", "")
+    return F.translate(unmarked, TURKISH_FOLD_FROM, TURKISH_FOLD_TO)
+
+
+def label_variants(ledger: DataFrame) -> DataFrame:
+    """Counterparty labels that fold to the same key within one company-month.
+
+    Attribution treats labels as exact strings, so ``Danışmanlık`` and ``DANISMANLIK `` are
+    separate contributors. One row per (company, month, spelling) whose folded key has more
+    than one spelling that month, with its line count and net amount. Sums are reduced
+    per spelling first; the spelling count is a window over each key's few spellings.
+    """
+    from ledgerlens.operators.contributors import counterparty_label
+
+    label = counterparty_label()
+    per = (ledger.groupBy("company_id", "month", folded_label(label).alias("label_key"), label.alias("label"))
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(18,2)").alias("amount")))
+    w = Window.partitionBy("company_id", "month", "label_key")
+    return (per.withColumn("variants", F.count(F.lit(1)).over(w)).filter(F.col("variants") > 1)
+            .select("company_id", "month", "label_key", "label", "lines", "amount", "variants"))

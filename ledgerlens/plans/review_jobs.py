@@ -25,6 +25,11 @@ def duplicate_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_line_audit(LedgerTables(spark, base_dir).ledger_lines)
 
 
+def label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counterparty labels spelled several ways within one company-month."""
+    return quality.label_variants(LedgerTables(spark, base_dir).ledger_lines)
+
+
 def stale_anomaly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     t = LedgerTables(spark, base_dir)
     return quality.stale_anomaly_measures(t.anomalies, metrics.monthly_kpis(t.ledger_lines))

@@ -266,3 +266,25 @@ def test_anomaly_payloads_match_python(spark, data_root, folder):
         ev = sorted(evidence[a["anomaly_id"]], key=lambda e: e[1])
         assert [(e.date, e.description, e.customer, e.amount) for e in r.evidence] == \
             [(e[2].isoformat(), e[7], e[8], float(e[9])) for e in ev]
+
+
+def _fold(text):
+    import unicodedata
+
+    s = "".join(ch for ch in unicodedata.normalize("NFD", text.strip().lower()) if not unicodedata.combining(ch))
+    return s.translate(str.maketrans("çğıöşü", "cgiosu"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_label_variants_match_python(spark, data_root, folder):
+    per = Counter()
+    for r in _rows(data_root, folder, "ledger_lines"):
+        label = r["customer_name"] or r["description"] or "Unknown"
+        per[(r["company_id"], r["month"], label)] += 1
+    keys = defaultdict(set)
+    for (c, m, label) in per:
+        keys[(c, m, _fold(label))].add(label)
+    expected = {(c, m, label): per[(c, m, label)] for (c, m, k), labels in keys.items() if len(labels) > 1
+                for label in labels}
+    got = {(r.company_id, r.month, r.label): r.lines for r in review_jobs.label_variants(spark, f"{data_root}/{folder}").collect()}
+    assert got == expected
