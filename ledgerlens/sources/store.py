@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Session setting naming the folder under which jobs write their run folders.
+STORE_ROOT_CONF = "spark.ledgerlens.storeRoot"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     folder = spark.sparkContext.getCheckpointDir()
@@ -34,8 +38,13 @@ class TableStore:
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
-        """A fresh run folder for ``job`` inside the shared checkpoint folder."""
-        return cls(spark, f"{shared_folder(spark)}/ledgerlens/{job}/run-{uuid.uuid4().hex}")
+        """A fresh run folder for ``job``.
+
+        The root is the session setting ``spark.ledgerlens.storeRoot`` when given (a shared
+        folder such as an object-store prefix), else the cluster's checkpoint folder.
+        """
+        root = spark.conf.get(STORE_ROOT_CONF, None) or f"{shared_folder(spark)}/ledgerlens"
+        return cls(spark, f"{root.rstrip('/')}/{job}/run-{uuid.uuid4().hex}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"

@@ -96,7 +96,8 @@ class ReportStream:
         firsts = _read_batches(self.spark, self.path("firsts"), FIRST_SCHEMA)
         winners = (firsts.groupBy(*ingest.PERIOD_KEY).agg(F.min(F.struct("ingested_at", "report_id")).alias("w"))
                    .select("w.report_id"))
-        landed = self.spark.read.parquet(self.path("landed")).drop("batch_id").dropDuplicates(["report_id"])
+        landed = (_read_batches(self.spark, self.path("landed"), RAW_REPORTS_SCHEMA).drop("batch_id")
+                  .dropDuplicates(["report_id"]))
         return (landed.join(winners, "report_id", "left_semi")
                 .select("report_id", "company_id", "period_start", "period_end", "ingested_at",
                         F.lit("pending").alias("status")))
