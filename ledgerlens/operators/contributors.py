@@ -32,7 +32,10 @@ def lines_by_metric(ledger: DataFrame, anomalies: DataFrame, catalogue=CATALOGUE
     """Ledger lines with the metric names they count for, as the anomalies name them.
 
     Catalogue metrics match by predicate; any other metric name an anomaly carries matches
-    lines whose ``account_name`` equals it (a semi-join on the few such keys).
+    lines whose ``account_name`` equals it (a semi-join on the few such keys). Lines of
+    KPI-months without an anomaly are dropped by a semi-join on the anomaly keys before any
+    sort or aggregation; the key set is small next to the ledger, so AQE broadcasts it
+    and the ledger is filtered where it is read.
     """
     cols = ledger.columns
     tagged = (ledger.select(*cols, F.explode(matched_metrics(catalogue)).alias("_m"))
@@ -41,7 +44,8 @@ def lines_by_metric(ledger: DataFrame, anomalies: DataFrame, catalogue=CATALOGUE
              .select("company_id", "month", F.col("metric_name").alias("account_name")).distinct())
     fallback = (ledger.join(other, ["company_id", "month", "account_name"], "left_semi")
                 .withColumn("metric_name", F.col("account_name")))
-    return tagged.unionByName(fallback.select(*cols, "metric_name"))
+    keys = anomalies.select(*KPI_KEY).distinct()
+    return tagged.join(keys, KPI_KEY, "left_semi").unionByName(fallback.select(*cols, "metric_name"))
 
 
 def anomaly_transactions(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALOGUE) -> DataFrame:
