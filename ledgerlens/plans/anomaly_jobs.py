@@ -10,11 +10,13 @@ from ledgerlens.sources.tables import LedgerTables
 
 
 def anomaly_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger lines behind each stored anomaly (its company, month and metric)."""
     t = LedgerTables(spark, base_dir)
     return contributors.anomaly_transactions(t.anomalies, t.ledger_lines)
 
 
 def contributor_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net amount and line count per counterparty label among each anomaly's lines."""
     t = LedgerTables(spark, base_dir)
     return contributors.contributor_totals(t.anomalies, t.ledger_lines)
 
@@ -29,33 +31,40 @@ def top_contributors(spark: SparkSession, base_dir: str, top_n: int = 10, covera
 
 
 def contributors_for_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored contributors numbered in display order, largest absolute amount first."""
     return contributors.contributors_for_anomaly(LedgerTables(spark, base_dir).anomaly_contributors)
 
 
 def evidence_transactions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k largest ledger lines by absolute amount behind each anomaly."""
     t = LedgerTables(spark, base_dir)
     return contributors.evidence_transactions(t.anomalies, t.ledger_lines, k)
 
 
 def anomalies_without_contributors(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
+    """Anomalies still lacking contributors, newest first."""
     t = LedgerTables(spark, base_dir)
     return backlog.anomalies_without_contributors(t.anomalies, t.anomaly_contributors, limit)
 
 
 def anomalies_without_highlights(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
+    """Anomalies with no highlight text in any language, most severe first."""
     t = LedgerTables(spark, base_dir)
     return backlog.anomalies_without_highlights(t.anomalies, t.anomaly_highlights, limit)
 
 
 def anomalies_with_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every anomaly with its Turkish and English highlight side by side."""
     t = LedgerTables(spark, base_dir)
     return backlog.anomalies_with_highlights(t.anomalies, t.anomaly_highlights)
 
 
 def anomalies_for_month(spark: SparkSession, base_dir: str, month: str = "2024-06-01") -> DataFrame:
+    """One month's anomalies per company, most severe first, muted ones included."""
     return backlog.anomalies_for_month(LedgerTables(spark, base_dir).anomalies, month)
 
 
 def anomalies_for_company(spark: SparkSession, base_dir: str, status: str | None = None,
                           limit: int = 100) -> DataFrame:
+    """Each company's latest anomalies, newest month then most severe, up to a limit."""
     return backlog.anomalies_for_company(LedgerTables(spark, base_dir).anomalies, status, limit)

@@ -35,46 +35,57 @@ def monthly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue total per company-month (net sales added to its parts, returns left out)."""
     return metrics.total_revenue(_kpis(spark, base_dir))
 
 
 def total_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense total per company-month over the nine expense KPIs."""
     return metrics.total_expenses(_kpis(spark, base_dir))
 
 
 def kpis_for_month(spark: SparkSession, base_dir: str, month: str = "2024-09-01") -> DataFrame:
+    """Every company's KPIs for one month with the revenue flag."""
     return metrics.kpis_for_month(_kpis(spark, base_dir), month)
 
 
 def latest_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each company's newest KPI month, the month a run reports on."""
     return metrics.latest_month(_kpis(spark, base_dir))
 
 
 def available_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI months per company, numbered from the newest."""
     return metrics.available_months(_kpis(spark, base_dir))
 
 
 def localized_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs with Turkish month and metric labels and compact lira text."""
     return metrics.localized_kpis(_kpis(spark, base_dir))
 
 
 def kpis_with_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each KPI with the previous row of its series and the change over the signed base."""
     return signals.kpis_with_change(_kpis(spark, base_dir))
 
 
 def mom_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change against the previous row of the series, over the absolute base."""
     return signals.mom_change(_kpis(spark, base_dir))
 
 
 def yoy_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change against the row twelve rows back in the series."""
     return signals.yoy_change(_kpis(spark, base_dir))
 
 
 def rolling_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deviation from the mean of up to three earlier rows."""
     return signals.rolling_deviation(_kpis(spark, base_dir))
 
 
 def rolling_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Z-score against up to six earlier rows."""
     return signals.rolling_zscore(_kpis(spark, base_dir))
 
 
@@ -84,6 +95,7 @@ def yoy_misaligned_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def severity_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Composite severity of every KPI-month, flagged or not."""
     return signals.severity_score(_kpis(spark, base_dir))
 
 

@@ -37,6 +37,7 @@ def upsert_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replace_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Swap each anomaly's contributor set for a fresh one; write the contributor table."""
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "replace_contributors")
     fresh = store.write(contributors.top_contributors(t.anomalies, t.ledger_lines), "fresh")

@@ -12,6 +12,7 @@ from ledgerlens.sources.tables import LedgerTables
 
 
 def parse_highlights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turkish and English texts of every raw highlight reply."""
     return narrative.parse_highlights(LedgerTables(spark, base_dir).model_replies)
 
 
@@ -22,6 +23,7 @@ def _payloads(t: LedgerTables, anomalies: DataFrame | None = None) -> DataFrame:
 
 
 def anomaly_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The structured payload the model gets for each anomaly."""
     return _payloads(LedgerTables(spark, base_dir))
 
 
@@ -33,6 +35,7 @@ def highlight_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detection_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One why-was-it-flagged prompt per anomaly with values, signals and thresholds."""
     return narrative.detection_prompts(LedgerTables(spark, base_dir).anomalies)
 
 
@@ -46,10 +49,12 @@ def _digests(t: LedgerTables) -> DataFrame:
 
 
 def anomaly_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The digest of each anomaly that the executive prompt carries."""
     return _digests(LedgerTables(spark, base_dir))
 
 
 def executive_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One bilingual executive-report prompt per company-month with anomalies."""
     t = LedgerTables(spark, base_dir)
     return narrative.executive_prompts(t.companies, _digests(t))
 
@@ -59,10 +64,12 @@ def _reports(t: LedgerTables) -> DataFrame:
 
 
 def executive_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed executive report per company-month, with fallbacks for bad or missing replies."""
     return _reports(LedgerTables(spark, base_dir))
 
 
 def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turkish and English Markdown of every executive report."""
     return narrative.render_reports(_reports(LedgerTables(spark, base_dir)))
 
 
@@ -81,6 +88,7 @@ def _details(t: LedgerTables) -> DataFrame:
 
 
 def anomaly_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each anomaly with rounded signals, contributors, highlights and evidence, nested."""
     return _details(LedgerTables(spark, base_dir))
 
 
@@ -125,6 +133,7 @@ def month_views(t: LedgerTables, with_reports: bool = True, store: TableStore |
 
 
 def month_view_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nested month document per company and KPI month."""
     store = TableStore.for_run(spark, "month_view_documents")
     return month_views(LedgerTables(spark, base_dir), store=store)
 

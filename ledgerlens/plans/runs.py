@@ -144,6 +144,7 @@ def run_summary_of(raw: DataFrame, ledger: DataFrame, anomalies: DataFrame, cont
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows each stage holds per company."""
     t = LedgerTables(spark, base_dir)
     return run_summary_of(t.raw_reports, t.ledger_lines, t.anomalies, t.anomaly_contributors, t.anomaly_highlights)
 
