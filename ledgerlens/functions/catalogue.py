@@ -23,6 +23,7 @@ class MetricDefinition:
     name_tr: str | None = None
 
     def predicate(self) -> Column:
+        """The metric's SQL predicate as a Column."""
         return F.expr(self.sql_filter)
 
 
@@ -75,10 +76,12 @@ EXPENSE_TOTAL_PARTS = (
 
 
 def metric_names(catalogue=CATALOGUE) -> list[str]:
+    """Names of the catalogue metrics, in catalogue order."""
     return [m.name for m in catalogue]
 
 
 def metric_name_tr_map(catalogue=CATALOGUE) -> dict[str, str]:
+    """Turkish display name per metric name, the two totals included."""
     names = {m.name: m.name_tr for m in catalogue if m.name_tr}
     names.update(TOTAL_NAMES_TR)
     return names

@@ -20,6 +20,7 @@ def month_label_tr(d: Column) -> Column:
 
 
 def month_label_en(d: Column) -> Column:
+    """``September 2024`` for any date in September 2024."""
     names = F.array(*[F.lit(m) for m in MONTHS_EN])
     return F.concat_ws(" ", F.element_at(names, F.month(d)), F.year(d).cast("string"))
 

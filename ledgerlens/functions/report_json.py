@@ -43,6 +43,7 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_payload(payload: Column) -> Column:
+    """The payload text as a variant; NULL when it is not valid JSON."""
     return F.try_parse_json(payload)
 
 

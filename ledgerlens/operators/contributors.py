@@ -150,6 +150,7 @@ FROM ({ANOMALY_LINES_SQL}) x GROUP BY ALL
 
 
 def top_contributors_sql(top_n: int = 10, coverage: float = 0.8) -> str:
+    """Reference SQL (DuckDB) for ``top_contributors``."""
     return f"""
 WITH t AS ({CONTRIBUTOR_TOTALS_SQL}),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY anomaly_id ORDER BY ABS(amount) DESC, label) AS rank FROM t),
@@ -173,6 +174,7 @@ FROM anomaly_contributors
 
 
 def evidence_sql(k: int = 10) -> str:
+    """Reference SQL (DuckDB) for ``evidence_transactions``."""
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in EVIDENCE_COLUMNS)
     return f"""
 SELECT anomaly_id, CAST(position AS INTEGER) AS position, {', '.join(EVIDENCE_COLUMNS)} FROM (

@@ -103,6 +103,7 @@ FROM anomalies GROUP BY company_id
 
 
 def metric_flag_rates_sql(kpi_sql: str, detection_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``metric_flag_rates``."""
     return f"""
 WITH k AS (SELECT metric_name, COUNT(*) AS kpi_rows FROM ({kpi_sql}) x GROUP BY ALL),
 d AS (SELECT metric_name, COUNT(*) AS flagged,

@@ -161,6 +161,7 @@ def prune_orphans(anomalies: DataFrame, contributors: DataFrame, highlights: Dat
 
 
 def without_orphans(anomalies: DataFrame, child: DataFrame) -> DataFrame:
+    """``child`` rows whose anomaly still exists."""
     return child.join(anomalies.select("anomaly_id"), "anomaly_id", "left_semi")
 
 

@@ -158,6 +158,7 @@ SELECT j.* FROM j WHERE EXISTS (SELECT 1 FROM k WHERE k.company_id = j.company_i
 
 
 def metrics_overview_sql(kpi_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``metrics_overview``."""
     from ledgerlens.functions.catalogue import metric_name_tr_sql
     from ledgerlens.functions.display import amount_text_sql
 
@@ -176,6 +177,7 @@ FROM ({_overview_sql(kpi_sql)}) o
 
 
 def month_summary_sql(kpi_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``month_summary``."""
     return f"""
 WITH o AS ({_overview_sql(kpi_sql)}),
 s AS (SELECT company_id, month, COUNT(*) AS total_metrics FROM o GROUP BY ALL),
@@ -189,6 +191,7 @@ FROM s LEFT JOIN a USING (company_id, month)
 
 
 def month_completeness_sql(kpi_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``month_completeness``."""
     return f"""
 WITH k AS (SELECT company_id, month, COUNT(*) AS kpis FROM ({kpi_sql}) x GROUP BY ALL),
 a AS (SELECT company_id, month, COUNT(*) AS anomalies FROM anomalies GROUP BY ALL),

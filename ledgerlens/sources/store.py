@@ -47,6 +47,7 @@ class TableStore:
         return cls(spark, f"{root.rstrip('/')}/{job}/run-{uuid.uuid4().hex}")
 
     def path(self, table: str) -> str:
+        """Folder of ``table`` in this run."""
         return f"{self.root}/{table}"
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
@@ -75,4 +76,5 @@ class TableStore:
         return self.spark.read.parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
+        """A table of this run."""
         return self.spark.read.parquet(self.path(table))

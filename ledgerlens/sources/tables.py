@@ -19,6 +19,7 @@ LEDGER_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of one table in a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -59,10 +59,12 @@ class ReportStream:
         self.as_of = as_of
 
     def path(self, name: str) -> str:
+        """Folder of one of the stream's tables."""
         return f"{self.root}/{name}"
 
     # -- per micro-batch ---------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch; every output is keyed by ``batch_id`` so a replay overwrites it."""
         spark = self.spark
         batch = batch.select("report_id", "company_id", "period_start", "period_end", "payload",
                              "ingested_at", "status")
