@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, near_dedup, packing, sharding, substring_dedup, token_counts
+from ledgerlens.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    near_dedup,
+    packing,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -50,3 +61,28 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document repeat earlier text, and a digest of the rest."""
     left = substring_dedup.remove_repeats(_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document."""
+    return decontamination.benchmark_matches(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, and by which rule."""
+    return url_filter.judge_urls(_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of every document, and whether it counts as toxic."""
+    docs = _table(spark, base_dir, "documents")
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, _table(spark, base_dir, "labels")))
+
+
+def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation with repaired roles, rendered turn by turn."""
+    return chat_format.format_chats(_table(spark, base_dir, "conversations"))
