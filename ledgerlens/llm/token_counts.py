@@ -36,7 +36,7 @@ class PieceCounts(dict):
         """Encode the pre-tokens not met before, in one batch."""
         if len(self) > self.limit:
             self.clear()
-        new = list(units.difference(self))
+        new = [u for u in units if u not in self]
         self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
 
 

@@ -98,7 +98,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     use = (counted.select("toxic", F.explode(F.map_keys("words")).alias("word")).groupBy("word")
            .agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("n >= 3")
            .withColumn("surplus", (F.col("k") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share)))
+           .filter("abs(surplus) >= 4")  # standard deviations: words that chance ties to a label stay out
            .orderBy(F.desc(F.abs("surplus")), "word").limit(vocabulary).collect())
+    if not use:
+        return SeverityModel({}, (50.0,))
     place = {r["word"]: i for i, r in enumerate(use)}
     telling = np.array([r["surplus"] > 0 and r["k"] / toxic > 5 * (r["n"] - r["k"] + 0.5) / (n - toxic) for r in use])
     known = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
