@@ -36,15 +36,29 @@ ITEM_KEYS = ("accountCode", "accountName", "code", "name", "description", "recei
 #: Numeric text accepted as an amount: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+#: A date with a one- or two-digit month and day.
+PLAIN_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
 DEFAULT_AS_OF = _dt.date(2025, 1, 15)
 
 _ITEM_STRUCT = "struct<" + ", ".join(f"`{k}`: variant" for k in ITEM_KEYS) + ">"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def strict_json(text: Column) -> Column:
+    """The text as a variant; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is read as the first of two list
+    elements: anything after it breaks the list or adds an element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_payload(payload: Column) -> Column:
     """The payload text as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    return strict_json(payload)
 
 
 def report_data(doc: Column) -> Column:
@@ -118,7 +132,8 @@ def typed_item(as_of=None) -> list[Column]:
     """Second step: dates, amounts and the first failing rule from ``item_pieces`` columns."""
     as_of_col = F.lit(as_of or DEFAULT_AS_OF).cast("date")
     rd = F.col("_rd")
-    parsed_date = F.try_to_date(F.substring_index(rd, "T", 1), "yyyy-M-d")
+    day = F.substring_index(rd, "T", 1)
+    parsed_date = F.when(day.rlike(PLAIN_DATE), F.try_to_date(day, "yyyy-M-d"))
     date_given = rd.isNotNull() & (rd != "")
     bad_date = date_given & parsed_date.isNull()
     atext = F.col("_a_text")

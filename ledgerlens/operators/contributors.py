@@ -57,11 +57,23 @@ def anomaly_transactions(anomalies: DataFrame, ledger: DataFrame, catalogue=CATA
 
 
 def label_totals(ledger: DataFrame, anomalies: DataFrame, catalogue=CATALOGUE) -> DataFrame:
-    """Signed sum and line count per (company, month, metric, label), reduced map-side."""
-    return (lines_by_metric(ledger, anomalies, catalogue)
-            .groupBy(*KPI_KEY, counterparty_label().alias("label"))
-            .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"),
-                 F.count(F.lit(1)).alias("line_count")))
+    """Signed sum and line count per (company, month, metric, label) of anomalous KPI-months.
+
+    Lines are summed per label inside each map task before anything is shuffled or joined,
+    so a company's busiest month reaches the anomaly keys as one row per label and task.
+    """
+    def summed(lines: DataFrame) -> DataFrame:
+        return (lines.groupBy(*KPI_KEY, "label").agg(F.sum("amount").cast("decimal(18,2)").alias("amount"),
+                                                     F.count(F.lit(1)).alias("line_count")))
+
+    lines = ledger.select("company_id", "month", "account_name", "amount", counterparty_label().alias("label"),
+                          matched_metrics(catalogue).alias("_m"))
+    tagged = lines.select("company_id", "month", "label", "amount", F.explode("_m.metric_name").alias("metric_name"))
+    keys = anomalies.select(*KPI_KEY).distinct()
+    other = keys.filter(~F.col("metric_name").isin(metric_names(catalogue)))
+    named = summed(lines.withColumn("metric_name", F.col("account_name"))
+                   .join(other.select("company_id", "month", "metric_name"), KPI_KEY, "left_semi"))
+    return summed(tagged).join(keys, KPI_KEY, "left_semi").unionByName(named)
 
 
 def contributor_totals(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALOGUE) -> DataFrame:

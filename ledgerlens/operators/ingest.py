@@ -21,18 +21,6 @@ LEDGER_COLUMNS = ["source_report_id", "line_no", "company_id", "tx_date", "month
                   "account_name", "coa_code", "coa_name", "description", "customer_name", "amount"]
 
 
-def spread_reports(raw: DataFrame) -> DataFrame:
-    """Spread reports over at least the cluster's default parallelism before parsing.
-
-    Parsing is CPU-bound; a bronze table stored in few files would otherwise be parsed by
-    few tasks. With many input splits (the large-data case) this adds no shuffle.
-    """
-    target = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= target:
-        return raw
-    return raw.repartition(target, "report_id")
-
-
 def exploded_items(raw: DataFrame, as_of=None) -> DataFrame:
     """One row per report item with typed fields and the item's failing rule.
 
@@ -42,7 +30,7 @@ def exploded_items(raw: DataFrame, as_of=None) -> DataFrame:
     """
     # The report-level outcome is computed once per report, before the explode, so the
     # parsed document is not carried into every item row.
-    parsed = (spread_reports(raw)
+    parsed = (raw
               .select("report_id", "company_id", rj.parse_payload(F.col("payload")).alias("doc"))
               .select("report_id", "company_id", "doc",
                       rj.report_level_reason(F.col("doc")).alias("level_reason")))
@@ -93,7 +81,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 def explode_report_items(raw: DataFrame) -> DataFrame:
     """One row per element of ``data.reportData`` with its 1-based position."""
     items = rj.report_items(rj.parse_payload(F.col("payload")))
-    return (spread_reports(raw).select("report_id", F.posexplode(items).alias("pos", "item"))
+    return (raw.select("report_id", F.posexplode(items).alias("pos", "item"))
             .select("report_id", (F.col("pos") + 1).cast("int").alias("line_no"),
                     rj.is_json_object(F.col("item")).alias("is_object")))
 

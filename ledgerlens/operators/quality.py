@@ -157,8 +157,8 @@ FROM companies c LEFT JOIN ledger_lines l USING (company_id) GROUP BY c.company_
 
 
 # Turkish letters and their plain Latin forms, used when folding labels.
-TURKISH_FOLD_FROM = "çğıöşü"
-TURKISH_FOLD_TO = "cgiosu"
+TURKISH_FOLD_FROM = "çğıöşüâîû"
+TURKISH_FOLD_TO = "cgiosuaiu"
 
 
 def folded_label(label: Column) -> Column:

@@ -74,12 +74,12 @@ def render_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every rendered report as ``report_{slug}_{YYYY-MM}_{lang}.md`` (a folder per file)."""
+    """Write every rendered report as ``report_{slug}_{YYYY-MM}_{lang}.md`` (a folder per company and file)."""
     store = TableStore.for_run(spark, "export_reports")
     named = narrative.report_file_names(render_reports(spark, base_dir))
-    named.select("file_name", "markdown").write.partitionBy("file_name").text(store.path("reports"))
+    named.select("company_id", "file_name", "markdown").write.partitionBy("company_id", "file_name").text(store.path("reports"))
     return named.select("company_id", "month", "language", "file_name",
-                        F.concat(F.lit(store.path("reports") + "/file_name="), F.col("file_name")).alias("path"))
+                        F.concat(F.lit(store.path("reports") + "/company_id="), "company_id", F.lit("/file_name="), "file_name").alias("path"))
 
 
 def _details(t: LedgerTables) -> DataFrame:
@@ -109,9 +109,10 @@ def month_views(t: LedgerTables, with_reports: bool = True, store: TableStore |
     o_fields = [c for c in overview.columns if c not in ("company_id", "month", "_cm")]
     ov = views.sorted_array(overview, "_cm", [F.col("metric_name")], [F.col(c) for c in o_fields],
                             "metrics_overview").select("_cm.*", "metrics_overview")
-    det = _details(t).withColumn("_cm", F.struct(*key))
-    d_fields = [c for c in det.columns if c not in ("company_id", "month", "_cm")]
-    dt = views.sorted_array(det, "_cm", [-F.col("severity_score"), F.col("anomaly_id")],
+    exact = t.anomalies.select("anomaly_id", F.col("severity_score").alias("_severity"))  # details round it
+    det = _details(t).join(exact, "anomaly_id").withColumn("_cm", F.struct(*key))
+    d_fields = [c for c in det.columns if c not in ("company_id", "month", "_cm", "_severity")]
+    dt = views.sorted_array(det, "_cm", [-F.col("_severity"), F.col("anomaly_id")],
                             [F.col(c) for c in d_fields], "anomalies").select("_cm.*", "anomalies")
     summary = views.month_summary(kpis, t.anomalies, overview_rows)
     comp = t.companies.select("company_id", F.struct(F.col("company_id").alias("id"), "name", "business_model")

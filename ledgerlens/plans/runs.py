@@ -37,6 +37,13 @@ def contributor_backlog_run(spark: SparkSession, base_dir: str, top_n: int = 10,
     return fresh.select("anomaly_id", "label", "amount", "share_of_total")
 
 
+def with_new_highlights(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The highlight table with new texts (``anomaly_id, language, text``) appended, all columns kept."""
+    return stored.unionByName(new.select(
+        merges.stable_id(F.col("anomaly_id"), F.col("language")).alias("highlight_id"), "anomaly_id", "language", "text",
+        F.current_timestamp().alias("created_at")))
+
+
 def highlight_generation_run(spark: SparkSession, base_dir: str, model: Callable[[str], str] | None = None,
                              concurrency: int = 8) -> DataFrame:
     """Fill the highlight backlog from the model's latest reply per anomaly.
@@ -57,13 +64,12 @@ def highlight_generation_run(spark: SparkSession, base_dir: str, model: Callable
                                 F.lit("highlight").alias("kind"), "anomaly_id", "reply", "error", "replied_at")
     latest = merges.latest_highlight_replies(replies).join(todo.select("anomaly_id"), "anomaly_id", "left_semi")
     new = merges.parsed_texts(latest)
-    stored = t.anomaly_highlights.select("anomaly_id", "language", "text")
-    result = store.write(stored.unionByName(new), "anomaly_highlights")
+    result = store.write(with_new_highlights(t.anomaly_highlights, new), "anomaly_highlights")
     failures = (latest.join(new.select("anomaly_id").distinct(), "anomaly_id", "left_anti")
                 .select("anomaly_id", "reply_id",
                         F.coalesce("error", F.lit("empty or unusable reply")).alias("error")))
     store.write(failures, "failures")
-    return result
+    return result.select("anomaly_id", "language", "text")
 
 
 def refresh_detection(store: TableStore, ledger: DataFrame, stored_anomalies: DataFrame) -> DataFrame:
@@ -160,7 +166,9 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
     (model replies, or ``model`` if given) and the latest month's bilingual reports.
     Returns the run summary per company; every table is written to ``store``.
     """
-    incoming = fetching.as_incoming_reports(store.write(fetched, "fetched"))
+    fetched = store.write(fetched, "fetched")  # read back from here on: the plan itself would call the service again
+    incoming = fetching.as_incoming_reports(fetched)
+    executive = replies
     registered = ingest.register_companies(t.companies, incoming, t.period_requests)
     companies = store.write(ingest.company_table(registered, t.companies), "companies_registered")
     # Forced keys: a freshly fetched payload replaces every stored report of its key;
@@ -194,20 +202,13 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
                                 F.lit("highlight").alias("kind"), "anomaly_id", "reply", "error", "replied_at")
     new_hl = (merges.parsed_texts(merges.latest_highlight_replies(replies).join(hl_todo, "anomaly_id", "left_semi"))
               if replies is not None else t.anomaly_highlights.select("anomaly_id", "language", "text").limit(0))
-    highlights = store.write(t.anomaly_highlights.select("anomaly_id", "language", "text").unionByName(new_hl),
-                             "anomaly_highlights")
+    highlights = store.write(with_new_highlights(t.anomaly_highlights, new_hl), "anomaly_highlights")
     latest = metrics.latest_month(store.read("monthly_kpis"))
     digests = narrative.anomaly_digests(anomalies.join(latest, ["company_id", "month"], "left_semi"), contribs,
                                         highlights)
     no_replies = spark.createDataFrame([], "reply_id bigint, kind string, anomaly_id bigint, company_id string, "
                                            "month date, reply string, error string, replied_at timestamp")
-    reports = narrative.executive_reports(companies, digests, no_replies)
+    reports = narrative.executive_reports(companies, digests, no_replies if executive is None else executive)
     rendered = narrative.report_file_names(narrative.render_reports(reports), F.current_date())
-    rendered.select("file_name", "markdown").write.partitionBy("file_name").text(store.path("reports"))
+    rendered.select("company_id", "file_name", "markdown").write.partitionBy("company_id", "file_name").text(store.path("reports"))
     return store.write(run_summary_of(raw_final, ledger, anomalies, contribs, highlights), "run_summary")
-
-
-def backlog_views(t: LedgerTables) -> tuple[DataFrame, DataFrame]:
-    """The two work backlogs of a set of tables (contributors and highlights)."""
-    return (backlog.anomalies_without_contributors(t.anomalies, t.anomaly_contributors),
-            backlog.anomalies_without_highlights(t.anomalies, t.anomaly_highlights))
