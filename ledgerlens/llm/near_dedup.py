@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.words import WordHashes, split_words, window_hashes
+from ledgerlens.llm.words import STEP, WordHashes, window_hashes
 from ledgerlens.sources.store import TableStore
 
 #: A-Z to a-z and nothing else.
@@ -29,27 +29,29 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's word shingles; fewer words make one shingle."""
-    words = hashes.of([w.translate(LOWER) for w in split_words(text)])
+    words = hashes.of(text.encode("utf-8", "surrogatepass").translate(LOWER).split() if text else [])
     return np.unique(window_hashes(words, min(width, len(words)) or 1))
 
 
 def min_max_bands(shingles: np.ndarray, multipliers: np.ndarray, per_band: int) -> list[int]:
     """Signed 64-bit band keys from the minimum and maximum under every multiplier."""
-    low = np.full(len(multipliers), np.iinfo(np.uint64).max)
-    high = np.zeros(len(multipliers), np.uint64)
-    for part in np.array_split(shingles, len(shingles) // 10_000 + 1):  # bounds memory for very long texts
+    low = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32)
+    high = np.zeros(len(multipliers), np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)  # 32-bit values run several to an instruction
+    for part in np.array_split(short, len(short) // 1000 + 1):  # a part and its products fit the cache
         values = multipliers[:, None] * part[None, :]
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
-    keys = np.stack([low, high], axis=1).reshape(-1, 2 * per_band)
-    return [int(window_hashes(k, 2 * per_band)[0].astype(np.int64)) for k in keys]
+    keys = np.stack([low, high], axis=1).astype(np.uint64).reshape(-1, 2 * per_band)
+    weights = np.array([pow(STEP, i + 1, 1 << 64) for i in range(2 * per_band)], np.uint64)
+    return (keys * weights).sum(axis=1, dtype=np.uint64).astype(np.int64).tolist()
 
 
 def signatures(docs: DataFrame, width: int, functions: int, per_band: int) -> DataFrame:
     """``id, n_shingles, set_key, bands`` of every row of ``docs`` (``id, text``)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        multipliers = np.random.default_rng(7).integers(0, 1 << 63, functions, np.uint64) * np.uint64(2) + np.uint64(1)
+        multipliers = np.random.default_rng(7).integers(0, 1 << 32, functions, np.uint32) | np.uint32(1)
         for batch in batches:
             sizes, keys, bands = [], [], []
             for text in batch.column(1):
