@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 Q = 8
 #: Characters of document text looked at together.
 SPAN = 1 << 21
+#: Regions aligned together.
+TOGETHER = 256
 
 
 def normalised(text: str | None) -> str:
@@ -45,16 +47,33 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return found if width == Q else found[:0]
 
 
-def align(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into a part of ``text`` starting within ``width``, and its end."""
-    padded = np.concatenate([text, np.zeros(len(item) + width, text.dtype)])
-    steps, cost = np.arange(width), np.zeros(width, np.int64)
-    for i, c in enumerate(item):
-        skip = np.append(cost[1:], len(item)) + 1
-        best = np.minimum(cost + (padded[i:i + width] != c), skip)
-        cost = np.minimum.accumulate(best - steps) + steps
-    end = int(cost.argmin())
-    return int(cost[end]), min(len(item) + end, len(text))
+def align(items: list[np.ndarray], texts: list[np.ndarray], widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the fewest edits that turn it into a part of its text, and where that part ends.
+
+    The part starts within the item's width. All pairs advance together, one character of
+    their items at a time, the longest items first so that finished ones drop off the end.
+    """
+    sizes = np.array([len(x) for x in items])
+    order, wide = np.argsort(-sizes, kind="stable"), int(widths.max())
+    left = np.zeros((len(items), sizes.max()), np.uint32)
+    right = np.zeros((len(items), sizes.max() + wide), np.uint32)
+    for row, i in enumerate(order):
+        left[row, :sizes[i]] = items[i]
+        part = texts[i][:right.shape[1]]
+        right[row, :len(part)] = part
+    steps = np.arange(wide, dtype=np.int32)
+    cost = np.where(steps < widths[order, None], 0, sizes.max()).astype(np.int32)
+    open_rows = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")  # items longer than i
+    for i, n in enumerate(open_rows):
+        best = cost[:n] + (right[:n, i:i + wide] != left[:n, i:i + 1])
+        np.minimum(best[:, :-1], cost[:n, 1:] + 1, out=best[:, :-1])
+        best -= steps
+        np.minimum.accumulate(best, axis=1, out=cost[:n])
+        cost[:n] += steps
+    end = cost.argmin(axis=1)
+    edits, ends = np.empty(len(items), np.int64), np.empty(len(items), np.int64)
+    edits[order], ends[order] = cost[np.arange(len(items)), end], end
+    return edits, np.minimum(ends + sizes, [len(t) for t in texts])
 
 
 class Passages:
@@ -92,24 +111,34 @@ class Passages:
         band = (np.repeat(at, times) - self.place[entry] + len(codes)) // half  # shifted to stay positive
         key = item * (4 * len(codes) + 4) + band
         bands, hits = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-        found = set()
+        found, open_regions = set(), []
         for b in bands[hits >= self.bound[bands // (4 * len(codes) + 4)]]:
-            n, k = int(b) // (4 * len(codes) + 4), 0
+            n, diagonal = divmod(int(b), 4 * len(codes) + 4)
             k = int(self.edits[n])
-            low = max(int(b) % (4 * len(codes) + 4) * (k + 1) - len(codes) - k, 0)
-            width = 4 * k + 3
-            region = text[low:low + width + len(self.texts[n]) + k]
-            exact = region.find(self.texts[n])
+            low = max(diagonal * (k + 1) - len(codes) - k, 0)
+            high = low + 5 * k + 3 + len(self.texts[n])
+            exact = text.find(self.texts[n], low, high)
             if exact >= 0:
-                found.add((n, low + exact, low + exact + len(self.texts[n]), 0))
-                continue
-            part = codes[low:low + len(region)]
-            edits, end = align(self.codes[n], part, width)
-            if edits <= k:
-                back = align(self.codes[n][::-1], part[:end][::-1], 2 * k + 1)[1]
-                found.add((n, low + end - back, low + end, edits))
+                found.add((n, exact, exact + len(self.texts[n]), 0))
+            else:
+                open_regions.append((n, low, high))
+        for i in range(0, len(open_regions), TOGETHER):
+            found |= self.verified(codes, open_regions[i:i + TOGETHER])
         return found
 
+    def verified(self, codes: np.ndarray, regions: list[tuple[int, int, int]]) -> set[tuple[int, int, int, int]]:
+        """The appearances in ``regions`` (item, start, end) that keep to their edit budget."""
+        budget = self.edits[[n for n, _, _ in regions]]
+        edits, ends = align([self.codes[n] for n, _, _ in regions], [codes[low:high] for _, low, high in regions], 4 * budget + 3)
+        near = np.flatnonzero(edits <= budget)
+        if not len(near):
+            return set()
+        chosen = [(*regions[i][:2], int(ends[i])) for i in near]
+        _, lengths = align([self.codes[n][::-1] for n, _, _ in chosen],  # backwards from the end, to find the start
+                           [codes[low:low + end][::-1] for _, low, end in chosen], 2 * budget[near] + 1)
+        return {(n, low + end - int(length), low + end, int(e))
+                for (n, low, end), length, e in zip(chosen, lengths, edits[near], strict=True)}
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", budget: float = 0.1, block_chars: int = 4_000_000) -> DataFrame:
