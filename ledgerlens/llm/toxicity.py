@@ -2,7 +2,8 @@
 
 Labels only say toxic or not. Severity grades come from the labelled documents themselves:
 toxic ones are graded by how many words they hold that toxic documents use far more often.
-The model gives each telling word one weight, shared by all grades, and each grade its own
+Word starts count beside whole words, so that inflected forms of a stem add up.
+The model gives each telling word or start one weight, shared by all grades, and each grade its own
 threshold: P(grade > j) = sigmoid(w x - t_j) with ordered thresholds. The expected severity
 is the sum of these probabilities.
 
@@ -25,6 +26,19 @@ from ledgerlens.sources.store import TableStore
 
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
+#: Lengths of the word starts that are features of their own.
+STARTS = (5, 7)
+
+
+def features(text: str | None) -> Counter:
+    """How often each word occurs, and each start of longer words, written with a hyphen."""
+    words = Counter(WORD.findall((text or "").lower()))
+    found = Counter(words)
+    for word, n in words.items():
+        for length in STARTS:
+            if len(word) > length:
+                found[f"{word[:length]}-"] += n
+    return found
 
 
 @dataclass(frozen=True)
@@ -36,13 +50,12 @@ class SeverityModel:
 
     def exceed(self, text: str | None) -> np.ndarray:
         """P(grade > j) for every threshold."""
-        counts = Counter(filter(self.weights.__contains__, WORD.findall((text or "").lower())))
-        score = sum(self.weights[w] * np.log1p(n) for w, n in counts.items())
+        score = sum(self.weights[w] * np.log1p(n) for w, n in features(text).items() if w in self.weights)
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -50, 50)))
 
 
-def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int,
-                penalty: float = 1e-3, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
+                penalty: float = 1e-4, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the penalised likelihood (Adam, full batch).
 
     Features are sparse: entry i adds ``values[i]`` at ``(rows[i], columns[i])``.
@@ -50,12 +63,12 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     top = int(grades.max(initial=1))
     share = np.clip([(grades > j).mean() for j in range(top)], 1e-3, 1 - 1e-3)
     first = np.log(1 / share - 1)
-    p = np.concatenate([np.zeros(features), first[:1], np.log(np.maximum(np.diff(first), 0.05))])
+    p = np.concatenate([np.zeros(width), first[:1], np.log(np.maximum(np.diff(first), 0.05))])
     m, v = np.zeros_like(p), np.zeros_like(p)
     n, levels = len(grades), np.arange(top)
     for step in range(1, steps + 1):
-        gaps = np.exp(p[features + 1:])
-        cuts = p[features] + np.concatenate([[0.0], np.cumsum(gaps)])
+        gaps = np.exp(p[width + 1:])
+        cuts = p[width] + np.concatenate([[0.0], np.cumsum(gaps)])
         score = np.bincount(rows, p[columns] * values, n)
         above = 1 / (1 + np.exp(np.clip(cuts - score[:, None], -50, 50)))  # P(grade > j)
         edge = np.concatenate([np.ones((n, 1)), above, np.zeros((n, 1))], axis=1)
@@ -64,11 +77,11 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
         upper, lower = slope[np.arange(n), grades] / chance, slope[np.arange(n), grades + 1] / chance
         by_cut = (upper[:, None] * (grades[:, None] == levels + 1) - lower[:, None] * (grades[:, None] == levels)).mean(axis=0)
         grad = np.concatenate([
-            -np.bincount(columns, (upper - lower)[rows] * values, features) / n + penalty * p[:features],
+            -np.bincount(columns, (upper - lower)[rows] * values, width) / n + penalty * p[:width],
             [by_cut.sum()], gaps * np.cumsum(by_cut[::-1])[::-1][1:]])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return p[:features], p[features] + np.concatenate([[0.0], np.cumsum(np.exp(p[features + 1:]))])
+    return p[:width], p[width] + np.concatenate([[0.0], np.cumsum(np.exp(p[width + 1:]))])
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -85,7 +98,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(WORD.findall((t.as_py() or "").lower())) for t in batch.column(0)]
+            found = [features(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([list(c.items()) for c in found], pa.map_(pa.string(), pa.int32()))],
                                              ["toxic", "words"])
 
