@@ -117,8 +117,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return SeverityModel({}, (50.0,))
     place = {r["word"]: i for i, r in enumerate(use)}
     telling = np.array([r["surplus"] > 0 and r["k"] / toxic > 5 * (r["n"] - r["k"] + 0.5) / (n - toxic) for r in use])
-    known = F.create_map(*[F.lit(x) for pair in place.items() for x in pair])
-    data = counted.select("toxic", F.map_filter("words", lambda w, _: F.map_contains_key(known, w)).alias("words")).collect()
+    data = counted.select("toxic", F.map_filter("words", lambda w, _: w.isin(*place)).alias("words")).collect()
 
     entries = np.array([(i, place[w], c) for i, r in enumerate(data) for w, c in r["words"].items()], float).reshape(-1, 3)
     rows, columns, times = entries[:, 0].astype(int), entries[:, 1].astype(int), entries[:, 2]
