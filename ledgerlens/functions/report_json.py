@@ -61,6 +61,32 @@ def parse_payload(payload: Column) -> Column:
     return strict_json(payload)
 
 
+def wrapped(payload: Column) -> Column:
+    """The payload as the first of two fields, so that text after it breaks or changes the object."""
+    return F.concat(F.lit('{"p":'), payload, F.lit(',"end":0}'))
+
+
+def oversized_reason(payload: Column) -> Column:
+    """``report_level_reason`` for a payload that does not fit one variant, read without building one."""
+    valid = F.json_object_keys(wrapped(payload)) == F.array(F.lit("p"), F.lit("end"))
+    data = typed_payload(payload, "struct<reportData: string>")
+    given = F.array_contains(F.json_object_keys(payload), "data")
+    unread = data["reportData"].startswith("[") & oversized_items(payload).isNull()
+    return (F.when(~F.coalesce(valid, F.lit(False)) | unread, F.lit(REASON_CODES["bad_json"]))
+            .when(given & data.isNull(), F.lit(REASON_CODES["no_data"])))
+
+
+def typed_payload(payload: Column, data_type: str) -> Column:
+    """The ``data`` value read as ``data_type``, strings of any length included."""
+    read = F.from_json(wrapped(payload), f"p struct<data: {data_type}>, end int", {"maxStringLen": str(2**31 - 1)})
+    return read["p"]["data"]
+
+
+def oversized_items(payload: Column) -> Column:
+    """``report_items`` for a payload that does not fit one variant: each item is a variant of its own."""
+    return typed_payload(payload, "struct<reportData: array<variant>>")["reportData"]
+
+
 def report_data(doc: Column) -> Column:
     """The ``data`` value (a variant), NULL when the key is absent."""
     return F.try_variant_get(doc, "$.data", "variant")

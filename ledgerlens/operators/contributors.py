@@ -28,30 +28,14 @@ def counterparty_label(customer: Column | None = None, description: Column | Non
     return F.coalesce(F.nullif(customer, F.lit("")), F.nullif(description, F.lit("")), F.lit("Unknown"))
 
 
-def lines_by_metric(ledger: DataFrame, anomalies: DataFrame, catalogue=CATALOGUE) -> DataFrame:
-    """Ledger lines with the metric names they count for, as the anomalies name them.
-
-    Catalogue metrics match by predicate; any other metric name an anomaly carries matches
-    lines whose ``account_name`` equals it (a semi-join on the few such keys). Lines of
-    KPI-months without an anomaly are dropped by a semi-join on the anomaly keys before any
-    sort or aggregation; the key set is small next to the ledger, so AQE broadcasts it
-    and the ledger is filtered where it is read.
-    """
-    cols = ledger.columns
-    tagged = (ledger.select(*cols, F.explode(matched_metrics(catalogue)).alias("_m"))
-              .select(*cols, F.col("_m.metric_name").alias("metric_name")))
-    other = (anomalies.filter(~F.col("metric_name").isin(metric_names(catalogue)))
-             .select("company_id", "month", F.col("metric_name").alias("account_name")).distinct())
-    fallback = (ledger.join(other, ["company_id", "month", "account_name"], "left_semi")
-                .withColumn("metric_name", F.col("account_name")))
-    keys = anomalies.select(*KPI_KEY).distinct()
-    return tagged.join(keys, KPI_KEY, "left_semi").unionByName(fallback.select(*cols, "metric_name"))
-
-
 def anomaly_transactions(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALOGUE) -> DataFrame:
     """One row per (anomaly, ledger line behind it); repeated ledger rows stay repeated."""
     a = anomalies.select("anomaly_id", *KPI_KEY)
-    return (lines_by_metric(ledger, anomalies, catalogue).join(a, KPI_KEY)
+    other = a.filter(~F.col("metric_name").isin(metric_names(catalogue)))
+    tagged = ledger.withColumn("metric_name", F.explode(matched_metrics(catalogue)["metric_name"]))
+    named = ledger.withColumn("metric_name", F.col("account_name"))
+    # One join each, so that a busy company-month can be split at run time.
+    return (tagged.join(a, KPI_KEY).unionByName(named.join(other, KPI_KEY))
             .select("anomaly_id", "source_report_id", "line_no", "tx_date", "account_code",
                     "account_name", "coa_name", "description", "customer_name", "amount"))
 
@@ -83,6 +67,21 @@ def contributor_totals(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALO
             .select("anomaly_id", "label", "amount", "line_count"))
 
 
+def change_drivers(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALOGUE) -> DataFrame:
+    """How much each label moved an anomaly's metric against the calendar month before."""
+    a = anomalies.select("anomaly_id", *KPI_KEY, F.lit(True).alias("_now"))
+    before = a.withColumns({"month": F.add_months("month", -1), "_now": F.lit(False)})
+    both = a.unionByName(before)
+    zero = F.lit(0).cast("decimal(18,2)")
+
+    def amount(now: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_now") == now, F.col("amount"))), zero).cast("decimal(18,2)")
+
+    return (label_totals(ledger, both, catalogue).join(both, KPI_KEY).groupBy("anomaly_id", "label")
+            .agg(amount(True).alias("amount"), amount(False).alias("prev_amount"))
+            .withColumn("change", (F.col("amount") - F.col("prev_amount")).cast("decimal(18,2)")).filter("change != 0"))
+
+
 def rank_contributors(totals: DataFrame, top_n: int = 10, coverage: float = 0.8) -> DataFrame:
     """The largest labels that together reach ``coverage`` of the month's level, at most top_n.
 
@@ -122,12 +121,15 @@ def evidence_transactions(anomalies: DataFrame, ledger: DataFrame, k: int = 10,
                           catalogue=CATALOGUE) -> DataFrame:
     """The k largest lines by |amount| behind each anomaly, numbered 1..k.
 
-    The per-key limit is applied before the join (planned as a window group limit that
-    also trims each map partition), so only k lines per key cross the network.
+    The per-key limit comes before any join (planned as a window group limit that also
+    trims each map partition), so only k lines per key and task cross the network.
     """
+    names = metric_names(catalogue)
+    own = F.when(~F.col("account_name").isin(names), F.array("account_name")).otherwise(F.array())
+    counted = F.explode(F.concat(matched_metrics(catalogue)["metric_name"], own))
     order = [F.abs("amount").desc()] + [F.col(c).asc_nulls_first() for c in EVIDENCE_COLUMNS]
     w = Window.partitionBy(*KPI_KEY).orderBy(*order)
-    top = (lines_by_metric(ledger, anomalies, catalogue).select(*KPI_KEY, *EVIDENCE_COLUMNS)
+    top = (ledger.select("company_id", "month", counted.alias("metric_name"), *EVIDENCE_COLUMNS)
            .withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k))
     return (top.join(anomalies.select("anomaly_id", *KPI_KEY), KPI_KEY)
             .select("anomaly_id", F.col("position").cast("int").alias("position"), *EVIDENCE_COLUMNS))
@@ -143,6 +145,24 @@ def _lines_sql(catalogue=CATALOGUE) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _change_drivers_sql(catalogue=CATALOGUE) -> str:
+    names = ", ".join(f"'{m.name}'" for m in catalogue)
+    tagged = [f"SELECT l.*, '{m.name}' AS metric_name FROM ledger_lines l WHERE {m.sql_filter}" for m in catalogue]
+    tagged.append(f"SELECT l.*, l.account_name AS metric_name FROM ledger_lines l WHERE l.account_name NOT IN ({names})")
+    return f"""
+SELECT *, amount - prev_amount AS change FROM (
+  SELECT a.anomaly_id, COALESCE(NULLIF(l.customer_name, ''), NULLIF(l.description, ''), 'Unknown') AS label,
+    COALESCE(SUM(l.amount) FILTER (l.month = a.month), 0) AS amount,
+    COALESCE(SUM(l.amount) FILTER (l.month <> a.month), 0) AS prev_amount
+  FROM anomalies a JOIN ({" UNION ALL ".join(tagged)}) l ON l.company_id = a.company_id AND l.metric_name = a.metric_name
+    AND (l.month = a.month OR l.month = a.month - INTERVAL 1 MONTH)
+  GROUP BY ALL) x
+WHERE amount <> prev_amount
+"""
+
+
+CHANGE_DRIVERS_SQL = _change_drivers_sql()
+
 # Reference SQL (DuckDB) for the root-cause queries.
 ANOMALY_LINES_SQL = f"""
 SELECT a.anomaly_id, l.* EXCLUDE (company_id, month, metric_name)

@@ -31,11 +31,14 @@ def exploded_items(raw: DataFrame, as_of=None) -> DataFrame:
     # The report-level outcome is computed once per report, before the explode, so the
     # parsed document is not carried into every item row.
     parsed = (raw
-              .select("report_id", "company_id", rj.parse_payload(F.col("payload")).alias("doc"))
-              .select("report_id", "company_id", "doc",
-                      rj.report_level_reason(F.col("doc")).alias("level_reason")))
+              .select("report_id", "company_id", "payload", rj.parse_payload(F.col("payload")).alias("doc"))
+              .select("report_id", "company_id",
+                      F.when(F.col("doc").isNull(), rj.oversized_reason(F.col("payload")))
+                      .otherwise(rj.report_level_reason(F.col("doc"))).alias("level_reason"),
+                      F.when(F.col("doc").isNull(), rj.oversized_items(F.col("payload")))
+                      .otherwise(rj.report_items(F.col("doc"))).alias("items")))
     ex = parsed.select("report_id", "company_id", "level_reason",
-                       F.posexplode_outer(rj.report_items(F.col("doc"))).alias("pos", "item"))
+                       F.posexplode_outer(F.when(F.col("level_reason").isNull(), F.col("items"))).alias("pos", "item"))
     # Two projections: every variant lookup once, then dates, amounts and rules on plain
     # columns, so no lookup is repeated inside the rule expressions.
     base = ["report_id", "company_id", "level_reason",
@@ -80,8 +83,10 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 def explode_report_items(raw: DataFrame) -> DataFrame:
     """One row per element of ``data.reportData`` with its 1-based position."""
-    items = rj.report_items(rj.parse_payload(F.col("payload")))
-    return (raw.select("report_id", F.posexplode(items).alias("pos", "item"))
+    doc = raw.select("report_id", "payload", rj.parse_payload(F.col("payload")).alias("doc"))
+    oversized = F.when(rj.oversized_reason(F.col("payload")).isNull(), rj.oversized_items(F.col("payload")))
+    items = F.when(F.col("doc").isNull(), oversized).otherwise(rj.report_items(F.col("doc")))
+    return (doc.select("report_id", F.posexplode(items).alias("pos", "item"))
             .select("report_id", (F.col("pos") + 1).cast("int").alias("line_no"),
                     rj.is_json_object(F.col("item")).alias("is_object")))
 

@@ -76,26 +76,29 @@ def with_signals(kpis: DataFrame) -> DataFrame:
                                          (vd - F.col("_mean6")) / F.col("_sd6"))))
 
 
-def _yoy_hit(t: float) -> Column:
+def yoy_hit(t: float) -> Column:
+    """At least ``t`` percent off the value a year earlier."""
     y = F.col("yoy_value")
     return (y.isNotNull() & (y != 0)
             & (F.abs(F.col("value") - y) * 100 >= _dec(t) * F.abs(y)))
 
 
-def _rolling_hit(t: float) -> Column:
+def rolling_hit(t: float) -> Column:
+    """At least ``t`` percent off the mean of the previous three rows."""
     s, n = F.col("_s3"), F.col("_n3")
     return (s.isNotNull() & (s != 0)
             & (F.abs(F.col("value") * n - s) * 100 >= _dec(t) * F.abs(s)))
 
 
-def _z_hit(t: float) -> Column:
+def z_hit(t: float) -> Column:
+    """At least ``t`` standard deviations off the mean of the previous six rows."""
     return F.col("zscore").isNotNull() & (F.abs(F.col("zscore")) >= F.lit(float(t)))
 
 
 def reason(yoy_threshold=DEFAULT_YOY_THRESHOLD, rolling_threshold=DEFAULT_ROLLING_THRESHOLD,
            z_threshold=DEFAULT_Z_THRESHOLD) -> Column:
     """First matching detection reason; NULL when nothing fires. Bounds are inclusive."""
-    y, r, z = _yoy_hit(yoy_threshold), _rolling_hit(rolling_threshold), _z_hit(z_threshold)
+    y, r, z = yoy_hit(yoy_threshold), rolling_hit(rolling_threshold), z_hit(z_threshold)
     return (F.when(y & r, F.lit("yoy_and_rolling"))
             .when(y, F.lit("yoy"))
             .when(r, F.lit("rolling"))

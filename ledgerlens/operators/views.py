@@ -214,10 +214,20 @@ def _sql():
 METRICS_OVERVIEW_SQL, MONTH_SUMMARY_SQL, MONTH_COMPLETENESS_SQL = _sql()
 
 
-def company_info(companies: DataFrame, requested: DataFrame) -> DataFrame:
-    """Name and business model for each requested ``company_id``; ``known`` is false for ids
-    that are not registered (their name shows as ``Unknown``)."""
-    c = companies.select("company_id", "name", "business_model", F.lit(True).alias("known"))
+def company_lookup(companies: DataFrame, requested: DataFrame) -> DataFrame:
+    """Stored name and business model of each requested ``company_id``; both NULL when not ``registered``."""
+    c = companies.select("company_id", "name", "business_model", F.lit(True).alias("registered"))
     return (requested.select("company_id").distinct().join(c, "company_id", "left")
-            .select("company_id", F.coalesce("name", F.lit("Unknown")).alias("name"), "business_model",
-                    F.coalesce("known", F.lit(False)).alias("known")))
+            .select("company_id", "name", "business_model", F.coalesce("registered", F.lit(False)).alias("registered")))
+
+
+def company_info(companies: DataFrame, requested: DataFrame) -> DataFrame:
+    """``company_lookup`` for display: ids that are not ``known`` show as ``Unknown``."""
+    return company_lookup(companies, requested).select(
+        "company_id", F.coalesce("name", F.lit("Unknown")).alias("name"), "business_model", F.col("registered").alias("known"))
+
+
+COMPANY_LOOKUP_SQL = """
+SELECT r.company_id, c.name, c.business_model, c.company_id IS NOT NULL AS registered
+FROM (SELECT DISTINCT company_id FROM period_requests) r LEFT JOIN companies c USING (company_id)
+"""

@@ -21,6 +21,12 @@ def contributor_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return contributors.contributor_totals(t.anomalies, t.ledger_lines)
 
 
+def change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every counterparty moved each anomaly's metric against the month before."""
+    t = LedgerTables(spark, base_dir)
+    return contributors.change_drivers(t.anomalies, t.ledger_lines)
+
+
 def top_contributors(spark: SparkSession, base_dir: str, top_n: int = 10, coverage: float = 0.8) -> DataFrame:
     """Top contributors of every stored anomaly; the contributor table is replaced with them."""
     t = LedgerTables(spark, base_dir)

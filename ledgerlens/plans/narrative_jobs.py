@@ -163,9 +163,9 @@ def _all_prompts(t: LedgerTables) -> DataFrame:
     todo = t.anomalies.join(t.anomaly_highlights.select("anomaly_id"), "anomaly_id", "left_anti")
     hp = (narrative.highlight_prompts(_payloads(t, todo)).join(a, "anomaly_id")
           .select(F.lit("highlight").alias("kind"), "company_id", "month", "anomaly_id", "prompt", "payload"))
-    dp = (narrative.detection_prompts(t.anomalies)
-          .select(F.lit("detection").alias("kind"), "company_id", "month", "anomaly_id", "prompt",
-                  F.lit(None).cast("string").alias("payload")))
+    figures = t.anomalies.select("anomaly_id", narrative.detection_payload().alias("payload"))
+    dp = (narrative.detection_prompts(t.anomalies).join(figures, "anomaly_id")
+          .select(F.lit("detection").alias("kind"), "company_id", "month", "anomaly_id", "prompt", "payload"))
     ep = (narrative.executive_prompts(t.companies, _digests(t))
           .select(F.lit("executive").alias("kind"), "company_id", "month",
                   F.lit(None).cast("bigint").alias("anomaly_id"), "prompt", "payload"))

@@ -95,3 +95,9 @@ def mute_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each open anomaly will be muted, learned from past triage."""
     t = LedgerTables(spark, base_dir)
     return insights.mute_likelihood(t.anomalies, t.status_updates)
+
+
+def company_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered name and business model of every company that data was requested for."""
+    t = LedgerTables(spark, base_dir)
+    return views.company_lookup(t.companies, t.period_requests)

@@ -97,12 +97,14 @@ def detection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies: DataFrame,
               ledger: DataFrame, stored_anomalies: DataFrame, stored_contributors: DataFrame,
-              store: TableStore, top_n: int = 10, coverage: float = 0.8) -> DataFrame:
+              store: TableStore, top_n: int = 10, coverage: float = 0.8,
+              stored_reports: DataFrame | None = None) -> DataFrame:
     """Load report files into bronze and silver, recompute KPIs, detect and attribute.
 
     ``manifest`` has path, report_id, company_id, period_start, period_end and optionally
-    ingested_at (else the file's modification time orders arrivals). Returns one row per
-    (flagged KPI-month, kept label).
+    ingested_at (else the file's modification time orders arrivals). A file whose
+    company-period is in ``stored_reports`` (the bronze table so far) is not loaded again.
+    Returns one row per (flagged KPI-month, kept label).
     """
     files = read_report_files(spark, folder, manifest, with_file_time=True)
     if "ingested_at" in manifest.columns:
@@ -113,9 +115,10 @@ def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies:
                 .drop("_given", "file_modified_at").withColumn("status", F.lit("pending")))
     registered = ingest.register_companies(companies, incoming, incoming.select("company_id"))
     store.write(ingest.company_table(registered, companies), "companies")
-    bronze = store.write(ingest.ingest_reports(incoming.limit(0), incoming), "raw_reports_new")
+    stored = incoming.limit(0) if stored_reports is None else stored_reports.select(*incoming.columns)
+    bronze = store.write(ingest.ingest_reports(stored, incoming), "raw_reports_new")
     outcomes, lines = load_pending_reports(store, bronze, ledger)
-    store.write(ingest.reports_with_new_status(bronze, outcomes), "raw_reports")
+    store.write(stored.unionByName(ingest.reports_with_new_status(bronze, outcomes)), "raw_reports")
     new_ledger = append_lines(store, ledger, lines)
     detected = refresh_detection(store, new_ledger, stored_anomalies)
     keyed = detected.select(merges.stable_id(*[F.col(c) for c in KPI_KEY]).alias("anomaly_id"), *KPI_KEY)

@@ -34,6 +34,8 @@ class LedgerTables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        # JSON objects in payloads may repeat a key; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

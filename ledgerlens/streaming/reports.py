@@ -9,12 +9,16 @@ of those folders:
 * landed payloads, and the first arrival per company-period (small rows, no payload);
 * KPI deltas: per batch, the signed sums of the lines of newly loaded reports (KPIs are
   sums, so current KPIs are the stored KPIs plus all deltas);
+* KPIs: per batch, all months of every series the batch changed;
 * detections: per batch, the anomaly set of every series the batch changed (signals
   count rows, so a late month changes later months of its series).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +33,15 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Union of all batch folders under ``root`` (only ids below ``before`` if given)."""
+    """Union of all batch folders under ``root`` (only ids below ``before`` if given).
+
+    Only a folder that does not exist yet counts as empty; any other error stops the batch.
+    """
     try:
         df = spark.read.schema(schema + ", batch_id bigint").parquet(root)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return df if before is None else df.filter(F.col("batch_id") < before)
 
@@ -48,8 +57,9 @@ DETECTION_SCHEMA = ("company_id string, month date, metric_name string, prev_val
 class ReportStream:
     """Incremental bronze, KPI and alert upkeep over a stream of bronze rows.
 
-    ``root`` is a shared folder for this stream's tables; ``ledger`` is the ledger as
-    loaded before the stream started.
+    ``root`` is a shared folder for this stream's tables. ``ledger`` is the ledger at the
+    first start; its KPIs and report ids are kept then, so a restart may pass a ledger that
+    has gained the streamed lines since, and counts none of them twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, ledger: DataFrame, as_of=None):
@@ -75,9 +85,9 @@ class ReportStream:
 
         # Reports append_transactions would load: pending, valid, not in the ledger and
         # not loaded by an earlier batch.
-        earlier = _read_batches(spark, self.path("loaded"), LOADED_SCHEMA, before=batch_id).select(
-            F.col("report_id").alias("source_report_id"), F.lit(0).alias("line_no"))
-        known = self.ledger.select("source_report_id", "line_no").unionByName(earlier)
+        earlier = _read_batches(spark, self.path("loaded"), LOADED_SCHEMA, before=batch_id).select("report_id")
+        known = (spark.read.parquet(self.path("base_loaded")).unionByName(earlier)
+                 .select(F.col("report_id").alias("source_report_id")))
         outcomes = ingest.pending_outcomes(landed, known, self.as_of)
         lines = ingest.new_lines(landed, outcomes, self.as_of)
         outcomes.filter("append").select("report_id").write.mode("overwrite").parquet(
@@ -88,7 +98,8 @@ class ReportStream:
 
         changed = spark.read.parquet(_batch_path(self.path("kpi_deltas"), batch_id)).select(*SERIES).distinct()
         current = self.kpis(upto=batch_id + 1)
-        touched = current.join(changed, SERIES, "left_semi")
+        current.join(changed, SERIES, "left_semi").write.mode("overwrite").parquet(_batch_path(self.path("kpis"), batch_id))
+        touched = spark.read.parquet(_batch_path(self.path("kpis"), batch_id))
         signals.detect_anomalies(touched).write.mode("overwrite").parquet(
             _batch_path(self.path("detections"), batch_id))
 
@@ -105,11 +116,19 @@ class ReportStream:
                         F.lit("pending").alias("status")))
 
     def prepare(self) -> None:
-        """Write the KPIs and detections of the starting ledger once, before any batch."""
-        kpis = metrics.monthly_kpis(self.ledger)
-        kpis.write.mode("overwrite").parquet(self.path("base_kpis"))
-        base = self.spark.read.parquet(self.path("base_kpis"))
-        signals.detect_anomalies(base).write.mode("overwrite").parquet(self.path("base_detections"))
+        """Write report ids, KPIs and detections of the starting ledger, unless an earlier start has."""
+        self._written_once("base_loaded", lambda: ingest.loaded_report_ids(self.ledger))
+        kpis = self._written_once("base_kpis", lambda: metrics.monthly_kpis(self.ledger))
+        self._written_once("base_detections", lambda: signals.detect_anomalies(kpis))
+
+    def _written_once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # absent, or cut off before any file
+                raise
+        make().write.mode("append").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def kpis(self, upto: int | None = None) -> DataFrame:
         """Stored KPIs plus every committed delta (or the deltas of batches below ``upto``)."""

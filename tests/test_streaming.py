@@ -21,7 +21,7 @@ def _bag(df, cols):
 def test_restart_continues_without_repeating(spark, data_root):
     base = f"{data_root}/sf0.001"
     raw = spark.read.parquet(f"{base}/raw_reports.parquet").select(*COLUMNS)
-    ledger = spark.read.parquet(f"{base}/ledger_lines.parquet")
+    ledger = original = spark.read.parquet(f"{base}/ledger_lines.parquet")
     root = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
     incoming, tables, checkpoint = f"{root}/incoming", f"{root}/tables", f"{root}/checkpoint"
     half = F.xxhash64("report_id") % 2 == 0
@@ -35,10 +35,11 @@ def test_restart_continues_without_repeating(spark, data_root):
     raw.filter(~half).write.mode("append").parquet(incoming)
     for _ in range(2):
         resumed = ReportStream(spark, tables, ledger)
+        ledger = ingest.append_transactions(raw, original)  # by the next start, the ledger holds the streamed lines too
         resumed.start(report_stream_source(spark, incoming), checkpoint).awaitTermination()
         assert _bag(resumed.bronze(), ["report_id", "status"]) == \
             _bag(ingest.ingest_reports(raw.limit(0), raw), ["report_id", "status"])
-        kpis = metrics.monthly_kpis(ingest.append_transactions(raw, ledger))
+        kpis = metrics.monthly_kpis(ledger)
         key = ["company_id", "month", "metric_name", "value"]
         assert _bag(resumed.kpis(), key) == _bag(kpis, key)
         alerts = ["company_id", "month", "metric_name", "reason"]
