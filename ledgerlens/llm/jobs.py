@@ -73,8 +73,14 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each page's URL is blocked or allowed, and by which rule."""
-    return url_filter.judge_urls(_table(spark, base_dir, "pages"), URL_RULES)
+    """Whether each page's URL is blocked or allowed, and by which rule.
+
+    Where no rule fits, pages with the text of toxic or low-quality documents count against their URL's template.
+    """
+    pages = _table(spark, base_dir, "pages")
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    documents = _table(spark, base_dir, "documents").join(_table(spark, base_dir, "labels").select("doc_id", bad.alias("bad")), "doc_id")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.page_labels(pages, documents))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,21 +2,76 @@
 
 Rules name a host and the start of a path. URLs that no rule fits are judged by their path
 template. Per host, paths form a tree of segments: digits become ``{n}`` at once, then,
-level by level, children that are rare among many siblings become one ``*`` branch. Pages
-that a rule decides are the labelled ones. Sibling templates whose share of blocked pages
-does not differ significantly are merged and judged on their joint counts; a template is
-rejected when its smoothed share of blocked pages is high enough.
+level by level, children that are rare among many siblings become one ``*`` branch. What
+decides are labels of the pages' contents, which :func:`page_labels` takes over from labelled
+documents that share text with a page; pages that a rule decides say nothing about the others
+and are not counted. Sibling templates whose share of bad pages does not differ significantly
+are merged and judged on their joint counts, and so are templates without labelled pages; a
+template is rejected when its smoothed share of bad pages is high enough.
 """
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.words import WordHashes, split_words, window_hashes
 from ledgerlens.sources.store import TableStore
 
+#: Words of the runs that are hashed, and neighbouring runs of which the smallest hash stands for all.
+RUN, NEIGHBOURS = 8, 5
+#: What is not text in a page; whatever is left open ends with the page.
+MARKUP = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|</?[a-z!?][^>]*>?", re.IGNORECASE | re.DOTALL)
+
+
+def page_text(page: str | None) -> str:
+    """The text of an HTML page, without markup, scripts and styles."""
+    return html.unescape(MARKUP.sub(" ", page or ""))
+
+
+def fingerprints(words: np.ndarray) -> np.ndarray:
+    """Distinct hashes that stand for a text: two texts that share 12 words in a row share one."""
+    runs = window_hashes(words, RUN)
+    n = len(runs) - NEIGHBOURS + 1
+    return np.unique(reduce(np.minimum, (runs[i:i + n] for i in range(NEIGHBOURS)))) if n > 0 else runs[:0]
+
+
+def _with_fingerprints(rows: DataFrame, read: Callable[[str | None], str | None]) -> DataFrame:
+    """``key, run`` for every fingerprint of every row of ``rows`` (``key, text``)."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [fingerprints(hashes.of(split_words(read(text.as_py())))) for text in batch.column(1)]
+            row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            runs = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(runs)], ["key", "run"])
+
+    return rows.mapInArrow(split, f"key {rows.schema['key'].dataType.simpleString()}, run long")
+
+
+def page_labels(pages: DataFrame, documents: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                text_col: str = "text", bad_col: str = "bad") -> DataFrame:
+    """Which pages are bad, told by labelled documents with the same text.
+
+    ``documents`` has a text and whether it is bad. Each passage that a page shares with them
+    counts with the share of bad ones among the documents that hold it; a page is bad when
+    these shares are above one half on average. Passages of 12 words and more are always
+    found, those under 8 never; pages that share none have no row. Columns: ``<id_col>, bad``.
+    """
+    store = TableStore.for_run(pages.sparkSession, "page-labels")
+    known = documents.filter(F.col(bad_col).isNotNull()).select(F.col(bad_col).cast("int").alias("key"), F.col(text_col).alias("text"))
+    runs = store.write(_with_fingerprints(known, lambda text: text).groupBy("run").agg(F.avg("key").alias("share")), "runs")
+    seen = _with_fingerprints(pages.select(F.col(id_col).alias("key"), F.col(html_col).alias("text")), page_text)
+    return seen.join(runs, "run").groupBy(F.col("key").alias(id_col)).agg((F.avg("share") > 0.5).alias("bad"))
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty without ``://``."""
@@ -59,14 +114,15 @@ def path_templates(paths: DataFrame, store: TableStore, depth: int, children: in
     return level.select("host", "shape", "template")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", depth: int = 8,
+def judge_urls(pages: DataFrame, rules: dict[str, str], labels: DataFrame, id_col: str = "page_id", url_col: str = "url", depth: int = 8,
                children: int = 20, share: float = 0.05, prior: float = 0.1, weight: float = 10.0,
                reject: float = 0.5) -> DataFrame:
     """``block`` or ``allow`` for every URL.
 
     ``rules`` maps ``host/path`` to a verdict; the longest fitting rule decides. Otherwise
-    the URL's template does: it is blocked when ``(blocked + prior * weight) / (labelled +
-    weight)`` is above ``reject``. Null URLs and URLs without ``://`` have an empty host and
+    the URL's template does: it is blocked when ``(bad + prior * weight) / (labelled +
+    weight)`` is above ``reject``, counted over its pages in ``labels`` (``<id_col>, bad``)
+    that no rule decides. Null URLs and URLs without ``://`` have an empty host and
     path and are judged like any other. Columns: ``<id_col>, host, path, rule, template,
     verdict``.
     """
@@ -77,8 +133,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                        .withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules),
                                      "shape": F.regexp_replace("path", "[0-9]+", "{n}")})
                        .withColumn("ruled", F.try_element_at(verdict, F.col("rule"))), "urls")
-    shapes = store.write(seen.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")), "shapes")
+    known = labels.filter(F.col("bad").isNotNull()).select(F.col(id_col).alias("id"), F.col("bad").cast("int").alias("bad"))
+    evidence = (seen.filter(F.col("ruled").isNull()).join(known, "id").groupBy("host", "shape")
+                .agg(F.count("*").alias("labelled"), F.sum("bad").alias("blocked")))
+    shapes = store.write(seen.groupBy("host", "shape").agg(F.count("*").alias("pages"))
+                         .join(evidence, ["host", "shape"], "left").fillna(0, ["labelled", "blocked"]), "shapes")
     templates = path_templates(shapes.select("host", "shape", "pages"), store, depth, children, share)
 
     counts = ["labelled", "blocked"]
@@ -87,7 +146,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     branch = leaf.groupBy("host", "branch").agg(*(F.sum(c).alias(f"all_{c}") for c in counts))
     rate = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
     noise = F.sqrt((rate * (1 - rate) + 0.01) / F.greatest("labelled", F.lit(1)))
-    similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - rate) <= 2 * noise)
+    similar = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - rate) <= 2 * noise)
     joint = {c: F.when(similar, F.col(f"all_{c}")).otherwise(F.col(c)) for c in counts}
     purity = (joint["blocked"] + prior * weight) / (joint["labelled"] + weight)
     judged = leaf.join(branch, ["host", "branch"]).select("host", "template", (purity > reject).alias("rejected"))
