@@ -66,13 +66,17 @@ def wrapped(payload: Column) -> Column:
     return F.concat(F.lit('{"p":'), payload, F.lit(',"end":0}'))
 
 
+def is_whole_json(payload: Column) -> Column:
+    """True when the payload is one JSON value, whatever its size."""
+    return F.coalesce(F.json_object_keys(wrapped(payload)) == F.array(F.lit("p"), F.lit("end")), F.lit(False))
+
+
 def oversized_reason(payload: Column) -> Column:
     """``report_level_reason`` for a payload that does not fit one variant, read without building one."""
-    valid = F.json_object_keys(wrapped(payload)) == F.array(F.lit("p"), F.lit("end"))
     data = typed_payload(payload, "struct<reportData: string>")
     given = F.array_contains(F.json_object_keys(payload), "data")
     unread = data["reportData"].startswith("[") & oversized_items(payload).isNull()
-    return (F.when(~F.coalesce(valid, F.lit(False)) | unread, F.lit(REASON_CODES["bad_json"]))
+    return (F.when(~is_whole_json(payload) | unread, F.lit(REASON_CODES["bad_json"]))
             .when(given & data.isNull(), F.lit(REASON_CODES["no_data"])))
 
 
@@ -87,6 +91,13 @@ def oversized_items(payload: Column) -> Column:
     return typed_payload(payload, "struct<reportData: array<variant>>")["reportData"]
 
 
+def company_info(payload: Column) -> Column:
+    """Name and business model at ``data.companyInfo`` as variants; NULL without valid JSON or an object there."""
+    block, doc = "struct<companyName: variant, businessModelName: variant>", parse_payload(payload)
+    oversized = F.when(is_whole_json(payload), typed_payload(payload, f"struct<companyInfo: {block}>")["companyInfo"])
+    return F.when(doc.isNull(), oversized).otherwise(F.try_variant_get(doc, "$.data.companyInfo", block))
+
+
 def report_data(doc: Column) -> Column:
     """The ``data`` value (a variant), NULL when the key is absent."""
     return F.try_variant_get(doc, "$.data", "variant")

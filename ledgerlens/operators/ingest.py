@@ -279,10 +279,8 @@ def enrich_companies(companies: DataFrame, raw: DataFrame) -> DataFrame:
     A report counts when its payload is valid JSON with an object at ``data.companyInfo``;
     an empty (``''``, null or absent) value leaves the stored one.
     """
-    info = F.try_variant_get(rj.parse_payload(F.col("payload")), "$.data.companyInfo",
-                             "struct<companyName: variant, businessModelName: variant>")
     latest = (raw.join(companies.select("company_id"), "company_id", "left_semi")
-              .select("company_id", "ingested_at", "report_id", info.alias("info"))
+              .select("company_id", "ingested_at", "report_id", rj.company_info(F.col("payload")).alias("info"))
               .filter(F.col("info").isNotNull())
               .select("company_id", "ingested_at", "report_id",
                       _non_empty_string(F.col("info.companyName")).alias("new_name"),

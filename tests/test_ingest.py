@@ -174,3 +174,24 @@ def test_staged_load_jobs_equal_operators(spark, data_root, folder):
 def test_whole_payload_must_be_json(spark, payload, reason):
     raw = spark.createDataFrame([(1, "c1", payload)], "report_id bigint, company_id string, payload string")
     assert [r.reason for r in ingest.report_validation_quarantine(raw).collect()] == ([reason] if reason else [])
+
+
+def test_company_block_of_oversized_reports(spark):
+    from pyspark.sql import functions as F
+
+    long_item = '"reportData": [{"description": "%s"}]'
+    payloads = [  # made-up company blocks: company, start of the payload, end of the payload
+        ("a", '{"data": {"companyInfo": {"companyName": "Old", "businessModelName": "Shop"}, ', "}}"),
+        ("a", '{"data": {"companyInfo": {"companyName": "New", "businessModelName": ""}, ', "}}"),
+        ("a", '{"data": {"companyInfo": {"companyName": "Cut off"}, ', "}"),
+        ("b", '{"data": {"companyInfo": {"companyName": 5, "businessModelName": "Café"}, ', "}}"),
+        ("b", '{"data": {"companyInfo": "none", ', "}}"),
+        ("b", '{"data": {', "}}"),
+    ]
+    rows = [(i, c, start + long_item.split("%s")[0], long_item.split("%s")[1] + end) for i, (c, start, end) in enumerate(payloads)]
+    raw = spark.createDataFrame(rows, "report_id long, company_id string, start string, end string").repartition(3).select(
+        "report_id", "company_id", F.timestamp_seconds("report_id").alias("ingested_at"),
+        F.concat("start", F.expr("repeat('x', if(report_id = 0, 1, 21000000))"), "end").alias("payload"))
+    companies = spark.createDataFrame([("a", "Unknown", "Kept"), ("b", "Stored", None)], "company_id string, name string, business_model string")
+    got = ingest.enrich_companies(companies, raw).collect()
+    assert {tuple(r) for r in got} == {("a", "New", "Kept"), ("b", "Stored", "Café")}
