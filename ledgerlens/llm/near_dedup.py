@@ -12,6 +12,7 @@ links that join two components leave a tile. Every link is confirmed on the whol
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,12 @@ def min_max_bands(shingles: np.ndarray, multipliers: np.ndarray, per_band: int)
     return (keys * weights).sum(axis=1, dtype=np.uint64).astype(np.int64).tolist()
 
 
+def functions_needed(percent: int, per_band: int, miss: float) -> int:
+    """Hash functions with which a pair at ``percent`` shares no band with a chance of ``miss`` at most."""
+    same = (percent / 100) ** (2 * per_band)  # all minima and maxima of a band
+    return per_band * (math.ceil(math.log(miss) / math.log1p(-same)) if same < 1 else 1)
+
+
 def signatures(docs: DataFrame, width: int, functions: int, per_band: int) -> DataFrame:
     """``id, n_shingles, set_key, bands`` of every row of ``docs`` (``id, text``)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +130,19 @@ def links_across(tiles: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    percent: int = 80, functions: int = 60, per_band: int = 3, tile: int = 1000) -> DataFrame:
+                    percent: int = 80, miss: float = 1e-4, per_band: int = 3, tile: int = 1000) -> DataFrame:
     """One row per row of ``docs``: its set size, its component and whether it stays.
 
     Words are runs without blanks, A-Z in lower case. Documents whose sets of ``width``-word
     shingles overlap by at least ``percent`` (shared over united) are linked; a component is
     named by its smallest id, and that document stays. Null texts and texts without words
-    have no shingles and no links. With the default bands a pair at 85% is missed with a
-    chance of 1 in 10,000. Columns: ``<id_col>, n_shingles, component_id, kept``.
+    have no shingles and no links. There are as many bands as it takes to miss a pair at
+    ``percent`` with a chance of ``miss`` at most: by default 1 in 10,000, with 31 bands at
+    80% and 20 at 85%. Rows are told apart by ``id_col``. Columns: ``<id_col>, n_shingles, component_id, kept``.
     """
     store = TableStore.for_run(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = store.write(signatures(texts, width, functions, per_band), "signatures")
+    signed = store.write(signatures(texts, width, functions_needed(percent, per_band, miss), per_band), "signatures")
     same_set = ["n_shingles", "set_key"]
     classes = store.write(signed.filter("n_shingles > 0").groupBy(*same_set)
                           .agg(F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
