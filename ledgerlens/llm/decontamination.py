@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.rows import numbered
+from ledgerlens.sources.store import TableStore
+
 #: Characters per q-gram.
 Q = 8
 #: Characters of document text looked at together.
@@ -204,7 +207,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     return matches.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without documents that hold a benchmark passage, columns unchanged."""
-    hit = benchmark_matches(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without rows that hold a benchmark passage, columns unchanged. Ids may repeat or be null."""
+    rows = numbered(docs, TableStore.for_run(docs.sparkSession, "decontamination-rows"))
+    texts = rows.select("row", F.col("doc")[text_col].alias(text_col))
+    hit = benchmark_matches(texts, benchmark, "row", text_col).select("row").distinct()
+    return rows.join(hit, "row", "left_anti").select("doc.*")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
+from ledgerlens.llm.rows import numbered
 from ledgerlens.llm.words import STEP, WordHashes, window_hashes
 from ledgerlens.sources.store import TableStore
 
@@ -180,6 +181,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` without the rows that :func:`near_duplicates` drops, columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col, **settings).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of each component of :func:`near_duplicates`, columns unchanged.
+
+    The row with the smallest id stays. Ids may repeat or be null; null ids come last.
+    """
+    rows = numbered(docs, TableStore.for_run(docs.sparkSession, "near-dedup-rows"))
+    found = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **settings)
+    groups = found.filter("not kept").select("component_id").distinct()
+    members = (found.join(groups, "component_id", "left_semi").select("row", "component_id")
+               .join(rows.select("row", F.col("doc")[id_col].alias("id")), "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    dropped = members.join(first, "component_id").filter("row != first.row").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
