@@ -7,7 +7,7 @@ every such appearance lies whole in one band. Bands that reach the bound are ver
 alignment that stays inside the band.
 
 The benchmark is the query set: it is read in blocks of bounded size, each of which is held
-against all documents.
+against all documents before the next one is read.
 """
 
 from __future__ import annotations
@@ -201,9 +201,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     from pyspark.sql.pandas.types import to_arrow_type
 
-    matches = block(0)
-    for number in range(1, blocks):
-        matches = matches.union(block(number))
+    store = TableStore.for_run(docs.sparkSession, "decontamination")
+    for number in range(blocks):  # each block is done before the next one is read
+        matches = store.append(block(number), "matches")
     return matches.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
