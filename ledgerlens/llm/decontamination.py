@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import numbered
 from ledgerlens.sources.store import TableStore
 
-#: Characters per q-gram.
+#: Characters per q-gram, and of the shortest passage; passages whose edits leave no whole q-gram get shorter ones.
 Q = 8
 #: Characters of document text looked at together.
 SPAN = 1 << 21
@@ -40,14 +40,22 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def qgrams(codes: np.ndarray) -> np.ndarray:
-    """Hash of every run of Q characters, by doubling."""
+def gram_size(length: int, budget: float) -> int:
+    """The longest q-gram, Q halved as often as needed, that a passage keeps under any edits in its budget."""
+    q = Q
+    while q > 1 and length < q * (int(length * budget) + 1):
+        q //= 2
+    return q
+
+
+def qgrams(codes: np.ndarray, q: int) -> np.ndarray:
+    """Hash of every run of ``q`` characters (a power of two), by doubling."""
     found, width = codes.astype(np.uint64) + np.uint64(1), 1
-    while width < Q and len(found) > width:
+    while width < q and len(found) > width:
         found = found[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + found[width:]
         found ^= found >> np.uint64(31)
         width *= 2
-    return found if width == Q else found[:0]
+    return found if width == q else found[:0]
 
 
 def align(items: list[np.ndarray], texts: list[np.ndarray], widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +88,17 @@ def align(items: list[np.ndarray], texts: list[np.ndarray], widths: np.ndarray)
 
 
 class Passages:
-    """A block of benchmark passages and their q-grams."""
+    """Benchmark passages and their q-grams of one size."""
 
-    def __init__(self, items: list[tuple[int, str]], budget: float):
+    def __init__(self, items: list[tuple[int, str]], budget: float, q: int):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
         self.codes = [characters(t) for t in self.texts]
         size = np.array([len(c) for c in self.codes], np.int64)
-        self.edits = np.minimum((size * budget).astype(np.int64), np.maximum(size - Q, 0) // Q)
-        self.bound = np.maximum(size - Q + 1 - self.edits * Q, 1)
-        grams = [qgrams(c) for c in self.codes]
+        self.edits = (size * budget).astype(np.int64)
+        self.bound = np.maximum(size - q + 1 - self.edits * q, 1)
+        grams = [qgrams(c, q) for c in self.codes]
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])
         flat = np.concatenate([np.empty(0, np.uint64), *grams])
@@ -102,7 +111,7 @@ class Passages:
     def search(self, text: str) -> set[tuple[int, int, int, int]]:
         """``(item, start, end, edits)`` of every appearance in ``text``."""
         codes = characters(text)
-        grams = qgrams(codes)
+        grams = qgrams(codes, self.q)
         at = np.flatnonzero(self.known[grams >> np.uint64(42)])
         i = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[i] == grams[at]
@@ -148,7 +157,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Every appearance of a benchmark passage in a document, with at most ``budget`` edits per character.
 
     Both sides are compared in lower case with single spaces. Null and empty texts, and
-    passages shorter than a q-gram, match nothing. Passages are read in blocks of about
+    passages under 8 characters, match nothing. Passages are read in blocks of about
     ``block_chars`` characters. Columns: ``<id_col>, <item_col>, start, end`` (characters of
     the normalised document), ``edits``.
     """
@@ -170,15 +179,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                         yield doc.as_py(), start, text[start:start + SPAN + reach]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = Passages(items, budget)
+            sizes = [gram_size(len(t), budget) for _, t in items]
+            by_size = [Passages([x for x, s in zip(items, sizes, strict=True) if s == q], budget, q) for q in set(sizes)]
+            gap = "\n" * (int(reach * budget) + 1)  # more than any passage can spend on edits
 
             def found(group: list[tuple[object, int, str]]) -> pa.RecordBatch:
-                starts = np.cumsum([0, *(len(t) + 1 for _, _, t in group)])
-                rows = set()
-                for n, start, end, edits in passages.search("\n".join(t for _, _, t in group)):
-                    g = int(np.searchsorted(starts, start, side="right")) - 1
-                    shift = group[g][1] - int(starts[g])
-                    rows.add((group[g][0], passages.ids[n], start + shift, end + shift, edits))
+                starts = np.cumsum([0, *(len(t) + len(gap) for _, _, t in group)])
+                text, rows = gap.join(t for _, _, t in group), set()
+                for passages in by_size:
+                    for n, start, end, edits in passages.search(text):
+                        g = int(np.searchsorted(starts, start, side="right")) - 1
+                        shift = group[g][1] - int(starts[g])
+                        rows.add((group[g][0], passages.ids[n], start + shift, end + shift, edits))
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
