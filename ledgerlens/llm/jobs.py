@@ -11,9 +11,12 @@ from ledgerlens.llm import (
     chat_format,
     decontamination,
     exact_dedup,
+    hard_negatives,
     near_dedup,
     packing,
+    quality,
     sharding,
+    spelling_variants,
     substring_dedup,
     token_counts,
     toxicity,
@@ -92,3 +95,27 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation with repaired roles, rendered turn by turn."""
     return chat_format.format_chats(_table(spark, base_dir, "conversations"))
+
+
+def word_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every frequent word with the word it is probably a misspelling of.
+
+    One in 199 words per document loses a letter first, so that the corpus holds misspellings whose origin is known.
+    """
+    return spelling_variants.spelling_variants(_table(spark, base_dir, "documents"), lose_every=199)
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; one in seven carries another class's label."""
+    changed = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, base_dir, "embeddings").withColumn("label", changed)
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A third of the documents, told by a hash, never lends its labels."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit_quality(docs, _table(spark, base_dir, "labels").filter(~held_out))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
