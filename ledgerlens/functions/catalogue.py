@@ -105,11 +105,6 @@ def matched_metrics(catalogue=CATALOGUE) -> Column:
     return F.array_compact(F.array(*hits))
 
 
-def catalogue_values_sql(catalogue=CATALOGUE) -> str:
-    """The catalogue as a SQL VALUES list ``(name, is_revenue)``."""
-    return ", ".join(f"('{m.name}', {'TRUE' if m.is_revenue else 'FALSE'})" for m in catalogue)
-
-
 def tagged_lines_sql(source: str = "ledger_lines", catalogue=CATALOGUE) -> str:
     """SQL that tags each line of ``source`` with every metric it matches (one row each)."""
     parts = [

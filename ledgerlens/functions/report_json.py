@@ -49,11 +49,12 @@ def strict_json(text: Column) -> Column:
     """The text as a variant; NULL unless the whole text is one JSON value.
 
     The parser stops after the first value, so the text is read as the first of two list
-    elements: anything after it breaks the list or adds an element.
+    elements. The second is the text's own hash, which the text cannot hold: anything after
+    the value breaks the list or puts something else in its place.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def parse_payload(payload: Column) -> Column:
@@ -62,13 +63,14 @@ def parse_payload(payload: Column) -> Column:
 
 
 def wrapped(payload: Column) -> Column:
-    """The payload as the first of two fields, so that text after it breaks or changes the object."""
-    return F.concat(F.lit('{"p":'), payload, F.lit(',"end":0}'))
+    """The payload as the first of two fields, the second being its hash, so that text after it breaks or changes the object."""
+    return F.concat(F.lit('{"p":'), payload, F.lit(',"end":'), F.xxhash64(payload).cast("string"), F.lit("}"))
 
 
 def is_whole_json(payload: Column) -> Column:
     """True when the payload is one JSON value, whatever its size."""
-    return F.coalesce(F.json_object_keys(wrapped(payload)) == F.array(F.lit("p"), F.lit("end")), F.lit(False))
+    two = F.json_object_keys(wrapped(payload)) == F.array(F.lit("p"), F.lit("end"))
+    return F.coalesce(two & (F.get_json_object(wrapped(payload), "$.end") == F.xxhash64(payload).cast("string")), F.lit(False))
 
 
 def oversized_reason(payload: Column) -> Column:
@@ -82,7 +84,7 @@ def oversized_reason(payload: Column) -> Column:
 
 def typed_payload(payload: Column, data_type: str) -> Column:
     """The ``data`` value read as ``data_type``, strings of any length included."""
-    read = F.from_json(wrapped(payload), f"p struct<data: {data_type}>, end int", {"maxStringLen": str(2**31 - 1)})
+    read = F.from_json(wrapped(payload), f"p struct<data: {data_type}>, end bigint", {"maxStringLen": str(2**31 - 1)})
     return read["p"]["data"]
 
 

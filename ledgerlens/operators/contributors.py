@@ -124,12 +124,14 @@ def evidence_transactions(anomalies: DataFrame, ledger: DataFrame, k: int = 10,
     The per-key limit comes before any join (planned as a window group limit that also
     trims each map partition), so only k lines per key and task cross the network.
     """
-    names = metric_names(catalogue)
-    own = F.when(~F.col("account_name").isin(names), F.array("account_name")).otherwise(F.array())
-    counted = F.explode(F.concat(matched_metrics(catalogue)["metric_name"], own))
+    # Account names only count for anomalies named after an account, so only those accounts' lines are ranked by name.
+    other = anomalies.filter(~F.col("metric_name").isin(metric_names(catalogue))).select(F.col("metric_name").alias("account_name"))
+    named = ledger.join(other.distinct(), "account_name", "left_semi").withColumn("metric_name", F.col("account_name"))
+    tagged = ledger.withColumn("metric_name", F.explode(matched_metrics(catalogue)["metric_name"]))
     order = [F.abs("amount").desc()] + [F.col(c).asc_nulls_first() for c in EVIDENCE_COLUMNS]
     w = Window.partitionBy(*KPI_KEY).orderBy(*order)
-    top = (ledger.select("company_id", "month", counted.alias("metric_name"), *EVIDENCE_COLUMNS)
+    columns = [*KPI_KEY, *EVIDENCE_COLUMNS]
+    top = (tagged.select(*columns).unionByName(named.select(*columns))
            .withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k))
     return (top.join(anomalies.select("anomaly_id", *KPI_KEY), KPI_KEY)
             .select("anomaly_id", F.col("position").cast("int").alias("position"), *EVIDENCE_COLUMNS))

@@ -186,13 +186,11 @@ def resume_interrupted_load(raw: DataFrame, ledger: DataFrame) -> DataFrame:
 def first_payload_per_period(incoming: DataFrame) -> DataFrame:
     """The first-arrived report per company-period (earliest ingested_at, then smaller id).
 
-    A grouped ``min`` over (ingested_at, report_id, ...) is reduced map-side, so a key that
-    arrives many times never reaches one reducer as many rows.
+    The choice is made on times and ids alone, reduced map-side, so payloads stay out of the
+    aggregate. Report ids are unique.
     """
-    cols = [c for c in incoming.columns if c not in PERIOD_KEY]
-    first = incoming.groupBy(*PERIOD_KEY).agg(
-        F.min(F.struct("ingested_at", "report_id", *[c for c in cols if c not in ("ingested_at", "report_id")])).alias("r"))
-    return first.select(*PERIOD_KEY, "r.*").select(*incoming.columns)
+    first = incoming.groupBy(*PERIOD_KEY).agg(F.min(F.struct("ingested_at", "report_id")).alias("r"))
+    return incoming.join(first.select("r.report_id"), "report_id", "left_semi").select(*incoming.columns)
 
 
 def ingest_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -229,6 +227,11 @@ def refresh_plan(requests: DataFrame, raw: DataFrame) -> DataFrame:
                         .otherwise(F.col("status"))))
 
 
+def refreshed_reports(requests: DataFrame, raw: DataFrame) -> DataFrame:
+    """The bronze table after forced refreshes: replaced reports gone, surviving ones pending."""
+    return refresh_plan(requests, raw).filter(~F.col("_replaced")).select(*raw.columns)
+
+
 def refresh_reports(requests: DataFrame, raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """New bronze after forced refreshes, with ledger lines dropped per surviving report."""
     plan = refresh_plan(requests, raw)

@@ -175,13 +175,6 @@ def detect_anomalies(kpis: DataFrame, yoy_threshold=DEFAULT_YOY_THRESHOLD,
             .select(*DETECTION_COLUMNS))
 
 
-def detection_meta() -> Column:
-    """The stored ``meta`` struct of an anomaly from detection columns."""
-    return F.struct(F.col("reason").alias("detection_reason"), F.col("yoy_value"),
-                    F.col("yoy_pct"), F.col("rolling_3m_avg"), F.col("rolling_pct"),
-                    F.col("zscore"))
-
-
 def _signals_sql(kpi_sql: str) -> str:
     return f"""
 WITH k AS ({kpi_sql}),

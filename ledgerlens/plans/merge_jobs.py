@@ -12,9 +12,9 @@ from ledgerlens.sources.tables import LedgerTables
 
 
 def refreshed_ledger(t: LedgerTables, store: TableStore) -> DataFrame:
-    """The ledger after a run: forced refreshes drop replaced lines, pending reports append."""
+    """The ledger after a run: forced refreshes drop replaced reports and their lines, then pending reports append."""
     kept = ingest.ledger_without_replaced(t.period_requests, t.raw_reports, t.ledger_lines)
-    _, added = load_pending_reports(store, t.raw_reports, t.ledger_lines)
+    _, added = load_pending_reports(store, ingest.refreshed_reports(t.period_requests, t.raw_reports), kept)
     return kept.select(*ingest.LEDGER_COLUMNS).unionByName(added.select(*ingest.LEDGER_COLUMNS))
 
 
