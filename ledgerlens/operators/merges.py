@@ -126,6 +126,14 @@ def parsed_texts(latest: DataFrame) -> DataFrame:
             .filter(F.col("text").isNotNull() & (F.col("text") != "")))
 
 
+def highlight_table(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """The highlight table with ``texts`` (``anomaly_id, language, text``): stored rows take a new text, others are added."""
+    key = ["anomaly_id", "language"]
+    return (stored.join(texts.select(*key, F.col("text").alias("_new")), key, "full_outer")
+            .select(F.coalesce("highlight_id", stable_id(*[F.col(c) for c in key])).alias("highlight_id"), *key,
+                    F.coalesce("_new", "text").alias("text"), F.coalesce("created_at", F.current_timestamp()).alias("created_at")))
+
+
 def upsert_highlights(stored: DataFrame, anomalies: DataFrame, replies: DataFrame) -> DataFrame:
     """Store each anomaly's latest reply as tr/en rows; only the text of existing rows changes."""
     latest = latest_highlight_replies(replies).join(anomalies.select("anomaly_id"), "anomaly_id", "left_semi")

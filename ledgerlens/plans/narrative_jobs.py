@@ -40,8 +40,10 @@ def detection_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detection_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Templated why-flagged text per anomaly (no detection answers are stored)."""
-    return narrative.detection_explanations(LedgerTables(spark, base_dir).anomalies)
+    """Why each anomaly was flagged: the model's latest stored answer, else a templated text."""
+    t = LedgerTables(spark, base_dir)
+    latest = F.max_by("reply", F.struct("replied_at", "reply_id")).alias("answer")
+    return narrative.detection_explanations(t.anomalies, t.detection_replies.groupBy("anomaly_id").agg(latest))
 
 
 def _digests(t: LedgerTables) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import backlog, contributors, ingest, merges, metrics, narrative, signals
 from ledgerlens.plans.loading import append_lines, load_pending_reports
+from ledgerlens.plans.model_texts import ask_for_texts
 from ledgerlens.sources import fetch as fetching
 from ledgerlens.sources.inference import run_model
 from ledgerlens.sources.report_files import read_report_files
@@ -114,9 +115,11 @@ def file_load(spark: SparkSession, folder: str, manifest: DataFrame, companies:
     incoming = (files.withColumn("ingested_at", F.coalesce("_given", "file_modified_at"))
                 .drop("_given", "file_modified_at").withColumn("status", F.lit("pending")))
     registered = ingest.register_companies(companies, incoming, incoming.select("company_id"))
-    store.write(ingest.company_table(registered, companies), "companies")
+    registered = ingest.company_table(registered, companies)
     stored = incoming.limit(0) if stored_reports is None else stored_reports.select(*incoming.columns)
     bronze = store.write(ingest.ingest_reports(stored, incoming), "raw_reports_new")
+    store.write(ingest.enrich_companies(registered, stored.unionByName(bronze))
+                .join(registered.select("company_id", "created_at"), "company_id"), "companies")
     outcomes, lines = load_pending_reports(store, bronze, ledger)
     store.write(stored.unionByName(ingest.reports_with_new_status(bronze, outcomes)), "raw_reports")
     new_ledger = append_lines(store, ledger, lines)
@@ -159,19 +162,18 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: TableStore,
-             model: Callable[[str], str] | None = None, replies: DataFrame | None = None,
-             concurrency: int = 8) -> DataFrame:
+             send: Callable[[DataFrame], DataFrame] | None = None, journal: TableStore | None = None) -> DataFrame:
     """The whole run for the requested company-periods, from fetched payloads to reports.
 
     ``fetched`` is ``fetch_reports`` output. Steps: register companies, replace forced
     refreshes, ingest (first payload wins), enrich companies, load pending reports, KPIs,
-    detection merged into stored anomalies, contributors for the backlog, highlights
-    (model replies, or ``model`` if given) and the latest month's bilingual reports.
-    Returns the run summary per company; every table is written to ``store``.
+    detection merged into stored anomalies, contributors for the backlog, the texts that a
+    model gives (``send``, as in ``model_texts.ask_for_texts``) and the latest month's bilingual
+    reports; without a model these only count the anomalies. Returns the run summary per
+    company; every table is written to ``store``.
     """
     fetched = store.write(fetched, "fetched")  # read back from here on: the plan itself would call the service again
     incoming = fetching.as_incoming_reports(fetched)
-    executive = replies
     registered = ingest.register_companies(t.companies, incoming, t.period_requests)
     companies = store.write(ingest.company_table(registered, t.companies), "companies_registered")
     # Forced keys: a freshly fetched payload replaces every stored report of its key;
@@ -196,22 +198,16 @@ def full_run(spark: SparkSession, t: LedgerTables, fetched: DataFrame, store: Ta
     fresh = contributors.top_contributors(todo, ledger)
     contribs = store.write(merges.contributor_table(merges.without_orphans(anomalies, t.anomaly_contributors), fresh),
                            "anomaly_contributors")
-    hl_todo = anomalies.join(t.anomaly_highlights.select("anomaly_id"), "anomaly_id", "left_anti")
-    if model is not None:
-        ev = contributors.evidence_transactions(hl_todo, ledger, k=5)
-        prompts = narrative.highlight_prompts(narrative.anomaly_payloads(companies, hl_todo, contribs, ev))
-        called = store.write(run_model(prompts, model, ["anomaly_id"], concurrency), "model_calls")
-        replies = called.select(merges.stable_id(F.col("anomaly_id"), F.col("replied_at")).alias("reply_id"),
-                                F.lit("highlight").alias("kind"), "anomaly_id", "reply", "error", "replied_at")
-    new_hl = (merges.parsed_texts(merges.latest_highlight_replies(replies).join(hl_todo, "anomaly_id", "left_semi"))
-              if replies is not None else t.anomaly_highlights.select("anomaly_id", "language", "text").limit(0))
-    highlights = store.write(with_new_highlights(t.anomaly_highlights, new_hl), "anomaly_highlights")
     latest = metrics.latest_month(store.read("monthly_kpis"))
+    highlights, reasoning = t.anomaly_highlights, None
+    replies = spark.createDataFrame([], "reply_id bigint, kind string, company_id string, month date, reply string, error string, "
+                                        "replied_at timestamp")
+    if send is not None:
+        texts = ask_for_texts(store, journal or store, send, companies, anomalies, contribs, highlights, ledger, latest)
+        highlights, reasoning, replies = texts.highlights, texts.reasoning, texts.executive_replies()
     digests = narrative.anomaly_digests(anomalies.join(latest, ["company_id", "month"], "left_semi"), contribs,
                                         highlights)
-    no_replies = spark.createDataFrame([], "reply_id bigint, kind string, anomaly_id bigint, company_id string, "
-                                           "month date, reply string, error string, replied_at timestamp")
-    reports = narrative.executive_reports(companies, digests, no_replies if executive is None else executive)
+    reports = narrative.executive_reports(companies, digests, replies, reasoning)
     rendered = narrative.report_file_names(narrative.render_reports(reports), F.current_date())
     rendered.select("company_id", "file_name", "markdown").write.partitionBy("company_id", "file_name").text(store.path("reports"))
     return store.write(run_summary_of(raw_final, ledger, anomalies, contribs, highlights), "run_summary")

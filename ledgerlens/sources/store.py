@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -78,3 +79,12 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """A table of this run."""
         return self.spark.read.parquet(self.path(table))
+
+    def find(self, table: str) -> DataFrame | None:
+        """A table of this run if it was written; None if it is absent or was cut off before its first file."""
+        try:
+            return self.read(table)
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None

@@ -15,6 +15,7 @@ LEDGER_TABLES = (
     "anomaly_highlights",
     "model_replies",
     "status_updates",
+    "detection_replies",
 )
 
 

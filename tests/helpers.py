@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("companies", "raw_reports", "ledger_lines", "period_requests", "anomalies",
-          "anomaly_contributors", "anomaly_highlights", "model_replies", "status_updates")
+          "anomaly_contributors", "anomaly_highlights", "model_replies", "status_updates", "detection_replies")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
