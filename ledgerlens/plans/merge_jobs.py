@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import contributors, ingest, merges, metrics, signals
-from ledgerlens.plans.loading import load_pending_reports
+from ledgerlens.plans.ingest_jobs import drop_replaced_lines
+from ledgerlens.plans.loading import append_lines, load_pending_reports
+from ledgerlens.sources.months import MonthlyTable, months_of
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
 
-def refreshed_ledger(t: LedgerTables, store: TableStore) -> DataFrame:
-    """The ledger after a run: forced refreshes drop replaced reports and their lines, then pending reports append."""
-    kept = ingest.ledger_without_replaced(t.period_requests, t.raw_reports, t.ledger_lines)
-    _, added = load_pending_reports(store, ingest.refreshed_reports(t.period_requests, t.raw_reports), kept)
-    return kept.select(*ingest.LEDGER_COLUMNS).unionByName(added.select(*ingest.LEDGER_COLUMNS))
+def refresh_ledger(t: LedgerTables, store: TableStore) -> tuple[DataFrame, list[dt.date]]:
+    """The ledger after a run, and the months in which it changed.
+
+    Forced refreshes drop replaced reports and their lines, then pending reports append theirs.
+    """
+    ledger = MonthlyTable(store, "ledger_lines", t.ledger_lines.select(*ingest.LEDGER_COLUMNS))
+    dropped = drop_replaced_lines(ledger, t.period_requests, t.raw_reports)
+    _, lines = load_pending_reports(store, ingest.refreshed_reports(t.period_requests, t.raw_reports), ledger.read())
+    grown = append_lines(store, ledger.read(), lines)
+    return grown, sorted({*dropped, *months_of(store.read("ledger_lines_added"))})
 
 
 def upsert_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge KPIs of the refreshed ledger into the KPIs of the stored ledger."""
+    """Merge KPIs of the refreshed ledger into the KPIs of the stored ledger.
+
+    KPIs are sums per month, so only months in which the ledger changed are summed anew and written again.
+    """
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "upsert_kpis")
-    existing = metrics.monthly_kpis(t.ledger_lines)
-    incoming = metrics.monthly_kpis(refreshed_ledger(t, store))
-    return store.write(merges.upsert_kpis(existing, incoming), "monthly_kpis")
+    stored = store.write(metrics.monthly_kpis(t.ledger_lines), "monthly_kpis")
+    ledger, months = refresh_ledger(t, store)
+    changed = F.col("month").isin(months)
+    merged = store.write(merges.upsert_kpis(stored.filter(changed), metrics.monthly_kpis(ledger.filter(changed))), "merged")
+    MonthlyTable(store, "monthly_kpis", stored).replace(months, merged)
+    return stored.filter(~changed).withColumn("from_incoming", F.lit(True)).select(*merged.columns).unionByName(merged)
 
 
 def upsert_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,10 +47,22 @@ def upsert_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "upsert_anomalies")
     detected = store.write(signals.detect_anomalies(metrics.monthly_kpis(t.ledger_lines)), "detections")
-    store.write(merges.merged_anomaly_table(t.anomalies, detected), "anomalies")
+    replace_changed_months(MonthlyTable(store, "anomalies", t.anomalies), merges.merged_anomaly_table(t.anomalies, detected))
     return merges.upsert_anomalies(t.anomalies, detected)
 
 
+def replace_changed_months(table: MonthlyTable, merged: DataFrame) -> DataFrame:
+    """Make ``merged`` the content of ``table``, writing only months in which a row differs; returns the new table."""
+    merged = table.store.write(merged, f"{table.name}_merged")
+    columns = table.base.columns
+    row = F.xxhash64(*columns)  # the sum tells which months differ without sending rows
+    now, new = (rows.groupBy("month").agg(F.sum(row.cast("decimal(38,0)")).alias("hash"), F.count("*").alias("n"))
+                for rows in (table.read(), merged.select(*columns)))
+    months = months_of(now.join(new, ["month", "hash", "n"], "left_anti").select("month").unionByName(
+        new.join(now, ["month", "hash", "n"], "left_anti").select("month")))
+    return table.replace(months, merged.filter(F.col("month").isin(months)))
+
+
 def replace_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Swap each anomaly's contributor set for a fresh one; write the contributor table."""
     t = LedgerTables(spark, base_dir)

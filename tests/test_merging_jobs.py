@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import report_json
 from ledgerlens.operators import ingest
 from ledgerlens.plans import ingest_jobs, merge_jobs
+from ledgerlens.sources.months import MonthlyTable
+from ledgerlens.sources.store import TableStore
 
 REPORT = ("report_id bigint, company_id string, period_start date, period_end date, payload string, "
           "ingested_at timestamp, status string")
@@ -70,3 +72,38 @@ def test_ingesting_stored_reports_again_adds_nothing(spark, folder):
     assert {r.report_id for r in ingest_jobs.ingest_reports(spark, base).collect()} == {2, 4}
     incoming = spark.read.parquet(f"{base}/raw_reports.parquet")
     assert ingest.ingest_reports(ingest.ingest_reports(incoming.limit(0), incoming), incoming).count() == 0
+
+
+def test_a_refresh_leaves_the_files_of_other_months_alone(spark, folder, tmp_path):
+    request = (1, "a", dt.date(2024, 3, 1), dt.date(2024, 3, 28), True, dt.datetime(2024, 7, 1))
+    reports = spark.createDataFrame([report(1, 1, payload(100)), report(2, 2, payload(70)), report(3, 1, payload(5), month=4)], REPORT)
+    folder(ledger_lines=([line(1, 100), line(2, 70), line(3, 5, month=4), line(4, 6, month=5)], LINE))
+    store = TableStore(spark, str(tmp_path / "store"))
+    ledger = MonthlyTable(store, "ledger_lines", spark.read.parquet(f"{tmp_path}/ledger_lines.parquet"))
+    files = {p: p.read_bytes() for p in tmp_path.rglob("*.parquet") if p.is_file()}
+    requests = spark.createDataFrame([request], REQUEST)
+    assert ingest_jobs.drop_replaced_lines(ledger, requests, reports) == [dt.date(2024, 3, 1)]
+    assert {(r.source_report_id, r.month.month) for r in ledger.read().collect()} == {(2, 3), (3, 4), (4, 5)}
+    assert {r.month.month for r in spark.read.option("recursiveFileLookup", True).parquet(store.path("ledger_lines_months")).collect()} == {3}
+    assert all(p.read_bytes() == content for p, content in files.items())
+    assert ingest_jobs.drop_replaced_lines(ledger, requests, reports) == []  # a rerun writes nothing
+
+
+def test_months_are_replaced_again_and_emptied(spark, tmp_path):
+    march, april, may = (dt.date(2024, m, 1) for m in (3, 4, 5))
+    base = spark.createDataFrame([(march, 1), (april, 2), (may, 3)], "month date, n int")
+    table = MonthlyTable(TableStore(spark, str(tmp_path)), "t", base)
+    table.replace([march, april], spark.createDataFrame([(march, 10), (march, 11), (april, 20)], "month date, n int"))
+    now = table.replace([april], table.read().filter("month = '2024-04-01' and n < 20"))
+    assert sorted(r.n for r in now.collect()) == [3, 10, 11]
+    assert sorted(r.n for r in table.replace([april], now.limit(0)).collect()) == [3, 10, 11]
+    assert sorted(r.n for r in table.replace([may, april], now.filter("n = 10").withColumn("month", F.lit(april))).collect()) == [10, 10, 11]
+
+
+def test_only_months_with_changed_rows_are_written(spark, tmp_path):
+    base = spark.createDataFrame([(dt.date(2024, m, 1), m, None) for m in range(1, 7)], "month date, n int, note string")
+    store = TableStore(spark, str(tmp_path))
+    merged = base.withColumn("n", F.when(F.col("n") == 4, 40).otherwise(F.col("n"))).filter("n != 6")
+    table = merge_jobs.replace_changed_months(MonthlyTable(store, "t", base), merged)
+    assert sorted(r.n for r in table.collect()) == [1, 2, 3, 5, 40]
+    assert sorted(r.month.month for r in store.read("t_replaced").collect()) == [4, 6]
