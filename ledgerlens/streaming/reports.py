@@ -7,11 +7,13 @@ neither loses nor repeats a report. Tables that the batches feed are read as the
 of those folders:
 
 * landed payloads, and the first arrival per company-period (small rows, no payload);
-* KPI deltas: per batch, the signed sums of the lines of newly loaded reports (KPIs are
-  sums, so current KPIs are the stored KPIs plus all deltas);
-* KPIs: per batch, all months of every series the batch changed;
-* detections: per batch, the anomaly set of every series the batch changed (signals
-  count rows, so a late month changes later months of its series).
+* KPI deltas: per batch, the signed sums of the lines of newly loaded reports;
+* KPIs and detections: series are dealt to a fixed number of buckets by hash. A batch reads
+  the buckets that its deltas fall into as the batch before left them, adds the deltas, detects
+  anew (signals count rows, so a late month changes later months of its series) and writes
+  these buckets. All others stay as they are, so a batch costs what it changes, not
+  how long the stream has run;
+* heads: per batch, the buckets it wrote. The latest batch of each bucket holds its current state.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics, signals
@@ -47,11 +49,16 @@ def _read_batches(spark: SparkSession, root: str, schema: str, before: int | Non
 
 
 FIRST_SCHEMA = "company_id string, period_start date, period_end date, ingested_at timestamp, report_id bigint"
-DELTA_SCHEMA = "company_id string, month date, metric_name string, is_revenue boolean, value decimal(28,2)"
+KPI_SCHEMA = "company_id string, month date, metric_name string, is_revenue boolean, value decimal(28,2)"
 LOADED_SCHEMA = "report_id bigint"
 DETECTION_SCHEMA = ("company_id string, month date, metric_name string, prev_value decimal(18,2), "
                     "curr_value decimal(18,2), pct_change double, yoy_value decimal(18,2), yoy_pct double, "
                     "rolling_3m_avg double, rolling_pct double, zscore double, reason string, severity_score double")
+STATE_SCHEMAS = {"kpis": KPI_SCHEMA, "detections": DETECTION_SCHEMA}
+
+
+def _as_money(kpis: DataFrame) -> DataFrame:
+    return kpis.select(*KPI_KEY, F.col("value").cast("decimal(18,2)").alias("value"), "is_revenue")
 
 
 class ReportStream:
@@ -59,11 +66,13 @@ class ReportStream:
 
     ``root`` is a shared folder for this stream's tables. ``ledger`` is the ledger at the
     first start; its KPIs and report ids are kept then, so a restart may pass a ledger that
-    has gained the streamed lines since, and counts none of them twice.
+    has gained the streamed lines since, and counts none of them twice. ``buckets`` stays the
+    same for the life of the stream.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ledger: DataFrame, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, ledger: DataFrame, as_of=None, buckets: int = 64):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.ledger = ledger
         self.as_of = as_of
@@ -86,7 +95,9 @@ class ReportStream:
         # Reports append_transactions would load: pending, valid, not in the ledger and
         # not loaded by an earlier batch.
         earlier = _read_batches(spark, self.path("loaded"), LOADED_SCHEMA, before=batch_id).select("report_id")
-        known = (spark.read.parquet(self.path("base_loaded")).unionByName(earlier)
+        # New reports have new ids, so this range skips most files of ids by their statistics.
+        first, last = landed.agg(F.min("report_id"), F.max("report_id")).first()
+        known = (spark.read.parquet(self.path("base_loaded")).unionByName(earlier).filter(F.col("report_id").between(first, last))
                  .select(F.col("report_id").alias("source_report_id")))
         outcomes = ingest.pending_outcomes(landed, known, self.as_of)
         lines = ingest.new_lines(landed, outcomes, self.as_of)
@@ -95,13 +106,37 @@ class ReportStream:
         delta = (metrics.tag_metrics(lines).groupBy(*KPI_KEY, "is_revenue")
                  .agg(F.sum("amount").alias("value")))
         delta.write.mode("overwrite").parquet(_batch_path(self.path("kpi_deltas"), batch_id))
-
-        changed = spark.read.parquet(_batch_path(self.path("kpi_deltas"), batch_id)).select(*SERIES).distinct()
-        current = self.kpis(upto=batch_id + 1)
-        current.join(changed, SERIES, "left_semi").write.mode("overwrite").parquet(_batch_path(self.path("kpis"), batch_id))
-        touched = spark.read.parquet(_batch_path(self.path("kpis"), batch_id))
-        signals.detect_anomalies(touched).write.mode("overwrite").parquet(
-            _batch_path(self.path("detections"), batch_id))
+        delta = spark.read.parquet(_batch_path(self.path("kpi_deltas"), batch_id))
+        touched = [r.bucket for r in delta.select(self._bucket()).distinct().collect()]
+        added = delta.select(*KPI_KEY, F.col("value").cast("decimal(28,2)"), "is_revenue")
+        sums = (self._state("kpis", before=batch_id, only=touched).unionByName(added)
+                .groupBy(*KPI_KEY, "is_revenue").agg(F.sum("value").cast("decimal(28,2)").alias("value")))
+        self._write_state(sums, batch_id)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*SERIES), F.lit(self.buckets)).alias("bucket")
+
+    def _write_state(self, kpis: DataFrame, batch_id: int) -> None:
+        """Write whole buckets of KPIs and their detections; only then do they count as current."""
+        def write(rows: DataFrame, name: str) -> None:
+            (rows.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(_batch_path(self.path(name), batch_id)))
+
+        write(kpis, "kpis")
+        now = self.spark.read.schema(KPI_SCHEMA).parquet(_batch_path(self.path("kpis"), batch_id))
+        write(signals.detect_anomalies(_as_money(now)), "detections")
+        now.select(self._bucket()).distinct().coalesce(1).write.mode("overwrite").parquet(_batch_path(self.path("heads"), batch_id))
+
+    def _state(self, name: str, before: int | None = None, only: list[int] | None = None) -> DataFrame:
+        """KPIs or detections as the last batch (below ``before``) left them, of all buckets or ``only`` some."""
+        latest = (_read_batches(self.spark, self.path("heads"), "bucket int", before).groupBy("bucket")
+                  .agg(F.max("batch_id").alias("batch_id")).collect())  # one row per bucket
+        kept = [r for r in latest if only is None or r.bucket in only]
+        state = self.spark.createDataFrame([], STATE_SCHEMAS[name])
+        for batch_id in sorted({r.batch_id for r in kept}):
+            part = self.spark.read.schema(f"{STATE_SCHEMAS[name]}, bucket int").parquet(_batch_path(self.path(name), batch_id))
+            state = state.unionByName(part.filter(F.col("bucket").isin([r.bucket for r in kept if r.batch_id == batch_id])).drop("bucket"))
+        return state
 
     # -- tables fed by the batches -----------------------------------------------------
     def bronze(self) -> DataFrame:
@@ -116,10 +151,14 @@ class ReportStream:
                         F.lit("pending").alias("status")))
 
     def prepare(self) -> None:
-        """Write report ids, KPIs and detections of the starting ledger, unless an earlier start has."""
+        """Write report ids, KPIs and detections of the starting ledger, unless an earlier start has.
+
+        KPIs and detections become the state before the first batch.
+        """
         self._written_once("base_loaded", lambda: ingest.loaded_report_ids(self.ledger))
         kpis = self._written_once("base_kpis", lambda: metrics.monthly_kpis(self.ledger))
-        self._written_once("base_detections", lambda: signals.detect_anomalies(kpis))
+        if not _read_batches(self.spark, self.path("heads"), "bucket int").take(1):
+            self._write_state(kpis.select(*KPI_KEY, "is_revenue", F.col("value").cast("decimal(28,2)")), -1)
 
     def _written_once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         try:
@@ -130,23 +169,13 @@ class ReportStream:
         make().write.mode("append").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def kpis(self, upto: int | None = None) -> DataFrame:
-        """Stored KPIs plus every committed delta (or the deltas of batches below ``upto``)."""
-        base = self.spark.read.parquet(self.path("base_kpis")).select(
-            *KPI_KEY, "is_revenue", F.col("value").cast("decimal(28,2)"))
-        deltas = _read_batches(self.spark, self.path("kpi_deltas"), DELTA_SCHEMA, before=upto).drop("batch_id")
-        return (base.unionByName(deltas).groupBy(*KPI_KEY, "is_revenue")
-                .agg(F.sum("value").cast("decimal(18,2)").alias("value"))
-                .select(*KPI_KEY, "value", "is_revenue"))
+    def kpis(self) -> DataFrame:
+        """Current KPIs: those of the starting ledger plus the lines of every report loaded since."""
+        return _as_money(self._state("kpis"))
 
     def alerts(self) -> DataFrame:
-        """Current anomaly set: each changed series from its latest batch, others from the stored KPIs."""
-        dets = _read_batches(self.spark, self.path("detections"), DETECTION_SCHEMA)
-        deltas = _read_batches(self.spark, self.path("kpi_deltas"), DELTA_SCHEMA)
-        last = deltas.groupBy(*SERIES).agg(F.max("batch_id").alias("batch_id"))
-        latest = dets.join(last, SERIES + ["batch_id"], "left_semi").drop("batch_id")
-        base = self.spark.read.parquet(self.path("base_detections")).join(last, SERIES, "left_anti")
-        return base.unionByName(latest)
+        """The anomaly set of the current KPIs."""
+        return self._state("detections")
 
     # -- running ---------------------------------------------------------------------
     def start(self, source: DataFrame, checkpoint: str, trigger_once: bool = True):

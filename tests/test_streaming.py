@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics, signals
 from ledgerlens.streaming.reports import RAW_REPORTS_SCHEMA, ReportStream, report_stream_source
+from test_merging_jobs import LINE, REPORT, line, payload, report
 
 COLUMNS = [c.split()[0] for c in RAW_REPORTS_SCHEMA.split(", ")]
 
@@ -44,3 +45,17 @@ def test_restart_continues_without_repeating(spark, data_root):
         assert _bag(resumed.kpis(), key) == _bag(kpis, key)
         alerts = ["company_id", "month", "metric_name", "reason"]
         assert _bag(resumed.alerts(), alerts) == _bag(signals.detect_anomalies(kpis), alerts)
+
+
+def test_a_batch_writes_only_the_buckets_it_changes(spark, tmp_path):
+    """Two made-up companies; a late report of one of them leaves the other's state alone."""
+    ledger = spark.createDataFrame([line(1, 10), line(2, 20, company="b"), line(3, 5, month=2)], LINE)
+    stream = ReportStream(spark, str(tmp_path), ledger, buckets=1000)
+    stream.prepare()
+    late = spark.createDataFrame([report(4, 1, payload(7, month=2)), report(1, 1, payload(99))], REPORT)  # report 1 is in the ledger
+    for _ in range(2):  # a batch that is replayed counts once
+        stream.process_batch(late, 0)
+    assert {(r.company_id, r.month.month, int(r.value)) for r in stream.kpis().collect()} == {("a", 3, 10), ("b", 3, 20), ("a", 2, 12)}
+    assert {r.company_id for r in spark.read.parquet(str(tmp_path / "kpis/batch_id=0")).collect()} == {"a"}
+    stream.process_batch(late.limit(0), 1)
+    assert stream.kpis().count() == 3
