@@ -9,14 +9,19 @@ is summed map-side; only the small per-label totals meet the anomaly table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import CATALOGUE, matched_metrics, metric_names
+from ledgerlens.sources.store import TableStore
 
 KPI_KEY = ["company_id", "month", "metric_name"]
+#: Columns whose values can explain a change.
+FILTER_COLUMNS = ["account_code", "customer_name", "description"]
 EVIDENCE_COLUMNS = ["tx_date", "account_code", "account_name", "coa_code", "coa_name", "description",
                     "customer_name", "amount"]
 
@@ -82,6 +87,47 @@ def change_drivers(anomalies: DataFrame, ledger: DataFrame, catalogue=CATALOGUE)
             .withColumn("change", (F.col("amount") - F.col("prev_amount")).cast("decimal(18,2)")).filter("change != 0"))
 
 
+def change_root_causes(anomalies: DataFrame, ledger: DataFrame, store: TableStore, least_percent: int = 80, catalogue=CATALOGUE) -> DataFrame:
+    """The most specific filters on account, customer and description that explain each anomaly's change.
+
+    A change is the signed sum of a KPI-month's lines minus that of the calendar month before. A filter fixes some of the
+    three columns (a missing value counts as ''), and explains the anomaly if its change has the sign and at least
+    ``least_percent`` of the size of the whole change. Of explaining filters only those stay that no other one
+    extends. Free columns are NULL. Lines are summed per combination before they meet the anomalies, and each sum is
+    added to the eight filters it passes inside the map tasks.
+    """
+    wide = "decimal(38,2)"
+    detail = [F.coalesce(c, F.lit("")).alias(c) for c in FILTER_COLUMNS]
+    a = anomalies.select("anomaly_id", *KPI_KEY, F.lit(1).alias("_sign"))
+    both = a.unionByName(a.withColumns({"month": F.add_months("month", -1), "_sign": F.lit(-1)}))
+    other = both.filter(~F.col("metric_name").isin(metric_names(catalogue))).select(F.col("metric_name").alias("account_name")).distinct()
+    tagged = ledger.withColumn("metric_name", F.explode(matched_metrics(catalogue)["metric_name"]))
+    named = ledger.join(other, "account_name", "left_semi").withColumn("metric_name", F.col("account_name"))
+    sums = (tagged.select(*KPI_KEY, "amount", *detail).unionByName(named.select(*KPI_KEY, "amount", *detail))
+            .groupBy(*KPI_KEY, *FILTER_COLUMNS).agg(F.sum("amount").cast(wide).alias("amount")))
+    changes = sums.join(both, KPI_KEY).withColumn("amount", (F.col("amount") * F.col("_sign")).cast(wide))
+
+    def filters(keep: Callable[[int], bool]) -> Column:
+        """The row's filter with only the columns of each chosen subset fixed."""
+        return F.array(*[F.struct(*[(F.col(c) if mask >> i & 1 else F.lit(None).cast("string")).alias(c) for i, c in enumerate(FILTER_COLUMNS)])
+                         for mask in range(8) if keep(mask)])
+
+    by_filter = store.write(changes.select("anomaly_id", "amount", F.inline(filters(lambda _: True)))
+                            .groupBy("anomaly_id", *FILTER_COLUMNS).agg(F.sum("amount").cast(wide).alias("change")), "changes")
+    free = reduce(Column.__and__, [F.col(c).isNull() for c in FILTER_COLUMNS])
+    whole = by_filter.filter(free & (F.col("change") != 0)).select("anomaly_id", F.col("change").alias("_whole"))
+    explaining = store.write(by_filter.join(whole, "anomaly_id").filter(
+        (F.signum("change") == F.signum("_whole")) & (F.abs("change") * 100 >= F.abs("_whole") * least_percent)), "explaining")
+    # What fixes fewer of the same values says less; freeing a column that is free already gives the filter itself.
+    fixed = F.concat(*[F.col(c).isNotNull().cast("int") for c in FILTER_COLUMNS])
+    less = (explaining.select("anomaly_id", fixed.alias("_of"), F.explode(filters(lambda mask: mask < 7)).alias("f")).select("anomaly_id", "_of", "f.*")
+            .filter(fixed != F.col("_of")).drop("_of").distinct().withColumnRenamed("anomaly_id", "_id").withColumnsRenamed({c: f"_{c}" for c in FILTER_COLUMNS}))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILTER_COLUMNS]
+    return (explaining.join(less, reduce(Column.__and__, same, F.col("anomaly_id") == F.col("_id")), "left_anti")
+            .select("anomaly_id", *FILTER_COLUMNS, F.col("change").cast("decimal(18,2)").alias("change"),
+                    (F.col("change").cast("double") / F.col("_whole").cast("double")).alias("share")))
+
+
 def rank_contributors(totals: DataFrame, top_n: int = 10, coverage: float = 0.8) -> DataFrame:
     """The largest labels that together reach ``coverage`` of the month's level, at most top_n.
 
@@ -165,6 +211,34 @@ WHERE amount <> prev_amount
 
 CHANGE_DRIVERS_SQL = _change_drivers_sql()
 
+
+def _change_root_causes_sql(catalogue=CATALOGUE) -> str:
+    names = ", ".join(f"'{m.name}'" for m in catalogue)
+    tagged = [f"SELECT l.*, '{m.name}' AS metric_name FROM ledger_lines l WHERE {m.sql_filter}" for m in catalogue]
+    tagged.append(f"SELECT l.*, l.account_name AS metric_name FROM ledger_lines l WHERE l.account_name NOT IN ({names})")
+    return f"""
+WITH changes AS (
+  SELECT a.anomaly_id, COALESCE(l.account_code, '') AS account_code, COALESCE(l.customer_name, '') AS customer_name,
+    COALESCE(l.description, '') AS description, CASE WHEN l.month = a.month THEN l.amount ELSE -l.amount END AS amount
+  FROM anomalies a JOIN ({" UNION ALL ".join(tagged)}) l ON l.company_id = a.company_id AND l.metric_name = a.metric_name
+    AND (l.month = a.month OR l.month = a.month - INTERVAL 1 MONTH)),
+sums AS (SELECT anomaly_id, account_code, customer_name, description, SUM(amount) AS change FROM changes
+  GROUP BY GROUPING SETS ((anomaly_id), (anomaly_id, account_code), (anomaly_id, customer_name), (anomaly_id, description),
+    (anomaly_id, account_code, customer_name), (anomaly_id, account_code, description), (anomaly_id, customer_name, description),
+    (anomaly_id, account_code, customer_name, description))),
+explaining AS (SELECT s.*, w.change AS whole FROM sums s JOIN sums w ON w.anomaly_id = s.anomaly_id
+    AND w.account_code IS NULL AND w.customer_name IS NULL AND w.description IS NULL
+  WHERE w.change <> 0 AND SIGN(s.change) = SIGN(w.change) AND ABS(s.change) * 100 >= ABS(w.change) * 80)
+SELECT anomaly_id, account_code, customer_name, description, change, CAST(change AS DOUBLE) / CAST(whole AS DOUBLE) AS share
+FROM explaining e WHERE NOT EXISTS (SELECT 1 FROM explaining f WHERE f.anomaly_id = e.anomaly_id
+  AND (e.account_code IS NULL OR e.account_code = f.account_code) AND (e.customer_name IS NULL OR e.customer_name = f.customer_name)
+  AND (e.description IS NULL OR e.description = f.description)
+  AND (f.account_code, f.customer_name, f.description) IS DISTINCT FROM (e.account_code, e.customer_name, e.description))
+"""
+
+
+CHANGE_ROOT_CAUSES_SQL = _change_root_causes_sql()
+
 # Reference SQL (DuckDB) for the root-cause queries.
 ANOMALY_LINES_SQL = f"""
 SELECT a.anomaly_id, l.* EXCLUDE (company_id, month, metric_name)

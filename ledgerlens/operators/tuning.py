@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics, signals
@@ -83,8 +83,46 @@ def without_copies(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repaired, counted.filter("_n > 1").select(*cols, extra.alias("copy"))
 
 
+#: What makes two ledger lines alike, whatever report and place they come from.
+LINE_CONTENT = [c for c in ingest.LEDGER_COLUMNS if c not in ("source_report_id", "line_no")]
+
+
+def without_resent(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(remaining ledger, resent lines)`` of a ledger without copies.
+
+    Alike lines of one report are numbered. A line is resent if a report with a smaller id holds an alike line of the same
+    number, so what remains of a line is the most that any one report holds. Resent lines carry that report as
+    ``first_report_id``. Only lines whose content occurs in several reports are compared in full.
+    """
+    hashed = ledger.select(*ingest.LEDGER_COLUMNS, F.xxhash64(*LINE_CONTENT).alias("_h"))
+    shared = (hashed.groupBy("_h").agg(F.min("source_report_id").alias("_first"), F.max("source_report_id").alias("_last"))
+              .filter("_first < _last").select("_h"))
+    content = F.struct(*LINE_CONTENT).alias("_content")  # a struct's NULLs are equal to each other when grouped or joined
+    number = F.row_number().over(Window.partitionBy("_content", "source_report_id").orderBy("line_no")).alias("_number")
+    numbered = hashed.join(shared, "_h", "left_semi").select("source_report_id", "line_no", content).select("*", number)
+    first = (numbered.groupBy(F.col("_content").alias("_alike"), F.col("_number").alias("_same"))
+             .agg(F.min("source_report_id").alias("first_report_id")))
+    told = (numbered.join(first, F.col("_content").eqNullSafe(F.col("_alike")) & (F.col("_number") == F.col("_same")))
+            .select("source_report_id", "line_no", "first_report_id", "_content.*"))
+    fresh = F.col("first_report_id") == F.col("source_report_id")
+    remaining = hashed.join(shared, "_h", "left_anti").select(*ingest.LEDGER_COLUMNS).unionByName(
+        told.filter(fresh).select(*ingest.LEDGER_COLUMNS))
+    return remaining, told.filter(~fresh).select(*ingest.LEDGER_COLUMNS, "first_report_id")
+
+
 def changed_kpis(old: DataFrame, new: DataFrame) -> DataFrame:
     """KPI-months whose value or detection reason differs between two KPI tables with the same keys."""
     a, b = (judged(k).withColumnsRenamed({"value": f"{n}_value", "reason": f"{n}_reason"}) for k, n in ((old, "old"), (new, "new")))
     same = F.col("old_value").eqNullSafe(F.col("new_value")) & F.col("old_reason").eqNullSafe(F.col("new_reason"))
     return a.join(b, KPI_KEY).filter(~same).select(*KPI_KEY, "old_value", "new_value", "old_reason", "new_reason")
+
+
+# Reference SQL (DuckDB): lines that a later report sent again.
+RESENT_LINES_SQL = f"""
+WITH lines AS (SELECT DISTINCT {", ".join(ingest.LEDGER_COLUMNS)} FROM ledger_lines),
+numbered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY source_report_id, {", ".join(LINE_CONTENT)} ORDER BY line_no) AS number FROM lines)
+SELECT * FROM (
+  SELECT source_report_id, line_no, company_id, month, amount,
+    MIN(source_report_id) OVER (PARTITION BY number, {", ".join(LINE_CONTENT)}) AS first_report_id FROM numbered) x
+WHERE first_report_id < source_report_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backlog, contributors, merges
+from ledgerlens.operators import backlog, contributors, counterparties, merges
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
@@ -74,3 +74,15 @@ def anomalies_for_company(spark: SparkSession, base_dir: str, status: str | None
                           limit: int = 100) -> DataFrame:
     """Each company's latest anomalies, newest month then most severe, up to a limit."""
     return backlog.anomalies_for_company(LedgerTables(spark, base_dir).anomalies, status, limit)
+
+
+def change_root_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most specific combinations of account, customer and description that alone explain each anomaly's change."""
+    t = LedgerTables(spark, base_dir)
+    return contributors.change_root_causes(t.anomalies, t.ledger_lines, TableStore.for_run(spark, "change_root_causes"))
+
+
+def counterparty_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every label of every company with the one name of its counterparty; written as a table."""
+    store = TableStore.for_run(spark, "counterparty_register")
+    return store.write(counterparties.counterparty_register(LedgerTables(spark, base_dir).ledger_lines, store), "counterparties")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import merges, metrics, signals
+from ledgerlens.operators import merges, metrics, shifts, signals
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
@@ -117,3 +117,9 @@ def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     detected = store.write(signals.detect_anomalies(_kpis(spark, base_dir)), "detections")
     store.write(merges.merged_anomaly_table(tables.anomalies, detected), "anomalies")
     return detected
+
+
+def kpi_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting changes of each KPI's level, with the anomaly flags that fall into the new level."""
+    kpis = TableStore.for_run(spark, "kpi_level_shifts").write(metrics.monthly_kpis(LedgerTables(spark, base_dir).ledger_lines), "monthly_kpis")
+    return shifts.level_shifts(kpis, signals.detect_anomalies(kpis))

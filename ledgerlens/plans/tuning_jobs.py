@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import metrics, tuning
+from ledgerlens.plans.loading import append_lines, load_pending_reports
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
@@ -29,3 +30,18 @@ def double_load_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     repaired = store.write(repaired, "ledger_lines")
     kpis = store.write(metrics.monthly_kpis(repaired), "monthly_kpis")
     return tuning.changed_kpis(metrics.monthly_kpis(t.ledger_lines), kpis)
+
+
+def resent_line_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load pending reports, take lines that a later report sent again out of the ledger, and rebuild the KPIs.
+
+    Writes the remaining ledger, the resent lines and the KPI table; returns the resent lines.
+    """
+    t = LedgerTables(spark, base_dir)
+    store = TableStore.for_run(spark, "resent_line_repair")
+    _, lines = load_pending_reports(store, t.raw_reports, t.ledger_lines)
+    single, _ = tuning.without_copies(append_lines(store, t.ledger_lines, lines))
+    remaining, resent = tuning.without_resent(store.write(single, "without_copies"))
+    resent = store.write(resent, "resent_lines")
+    store.write(metrics.monthly_kpis(store.write(remaining, "ledger_lines")), "monthly_kpis")
+    return resent.select("source_report_id", "line_no", "company_id", "month", "amount", "first_report_id")

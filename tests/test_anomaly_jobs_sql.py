@@ -13,6 +13,7 @@ CASES = [
     ("contributor_totals", anomaly_jobs.contributor_totals, contributors.CONTRIBUTOR_TOTALS_SQL),
     ("top_contributors", anomaly_jobs.top_contributors, contributors.TOP_CONTRIBUTORS_SQL),
     ("change_drivers", anomaly_jobs.change_drivers, contributors.CHANGE_DRIVERS_SQL),
+    ("change_root_causes", anomaly_jobs.change_root_causes, contributors.CHANGE_ROOT_CAUSES_SQL),
     ("contributors_for_anomaly", anomaly_jobs.contributors_for_anomaly, contributors.CONTRIBUTORS_FOR_ANOMALY_SQL),
     ("evidence_transactions", anomaly_jobs.evidence_transactions, contributors.EVIDENCE_TRANSACTIONS_SQL),
     ("anomalies_without_contributors", anomaly_jobs.anomalies_without_contributors,
