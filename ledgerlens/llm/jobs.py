@@ -82,8 +82,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     pages = _table(spark, base_dir, "pages")
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    documents = _table(spark, base_dir, "documents").join(_table(spark, base_dir, "labels").select("doc_id", bad.alias("bad")), "doc_id")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.page_labels(pages, documents))
+    labels = url_filter.page_labels(pages, _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels").withColumn("bad", bad))
+    return url_filter.judge_urls(pages, URL_RULES, labels)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -44,33 +44,48 @@ def fingerprints(words: np.ndarray) -> np.ndarray:
     return np.unique(reduce(np.minimum, (runs[i:i + n] for i in range(NEIGHBOURS)))) if n > 0 else runs[:0]
 
 
-def _with_fingerprints(rows: DataFrame, read: Callable[[str | None], str | None]) -> DataFrame:
-    """``key, run`` for every fingerprint of every row of ``rows`` (``key, text``)."""
+def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                doc_col: str = "doc_id", text_col: str = "text", bad_col: str = "bad", max_labelled: int = 10_000) -> DataFrame:
+    """Which pages are bad, told by labelled documents with the same text.
+
+    ``labels`` says which documents are bad (``<doc_col>, <bad_col>``; null counts as unlabelled). At most ``max_labelled``
+    of them are used, chosen by a hash of their id, so that every task can hold their hashes and none of a page's has to
+    be shuffled. Each passage that a page shares with them counts with the share of bad ones among the documents that
+    hold it; a page is bad when these shares are above one half on average. Passages of 12 words and more are always
+    found, those under 8 never; pages that share none have no row. Columns: ``<id_col>, bad``.
+    """
+    store = TableStore.for_run(pages.sparkSession, "page-labels")
+    chosen = (labels.filter(F.col(bad_col).isNotNull()).groupBy(F.col(doc_col).alias("id")).agg(F.max(F.col(bad_col).cast("int")).alias("is_bad"))
+              .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
+    known = documents.select(F.col(doc_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")  # max_labelled short rows
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [fingerprints(hashes.of(split_words(read(text.as_py())))) for text in batch.column(1)]
-            row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            found = [fingerprints(hashes.of(split_words(text.as_py()))) for text in batch["text"]]
             runs = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(runs)], ["key", "run"])
-
-    return rows.mapInArrow(split, f"key {rows.schema['key'].dataType.simpleString()}, run long")
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["is_bad"].to_numpy(), [len(x) for x in found])), pa.array(runs)], ["is_bad", "run"])
 
+    table = store.write(known.select("is_bad", "text").mapInArrow(split, "is_bad int, run long").groupBy("run")
+                        .agg(F.avg("is_bad").cast("float").alias("share")), "runs").toArrow()
+    order = np.argsort(table["run"].to_numpy())
+    runs, shares = table["run"].to_numpy()[order], table["share"].to_numpy()[order]
 
-def page_labels(pages: DataFrame, documents: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                text_col: str = "text", bad_col: str = "bad") -> DataFrame:
-    """Which pages are bad, told by labelled documents with the same text.
-
-    ``documents`` has a text and whether it is bad. Each passage that a page shares with them
-    counts with the share of bad ones among the documents that hold it; a page is bad when
-    these shares are above one half on average. Passages of 12 words and more are always
-    found, those under 8 never; pages that share none have no row. Columns: ``<id_col>, bad``.
-    """
-    store = TableStore.for_run(pages.sparkSession, "page-labels")
-    known = documents.filter(F.col(bad_col).isNotNull()).select(F.col(bad_col).cast("int").alias("key"), F.col(text_col).alias("text"))
-    runs = store.write(_with_fingerprints(known, lambda text: text).groupBy("run").agg(F.avg("key").alias("share")), "runs")
-    seen = _with_fingerprints(pages.select(F.col(id_col).alias("key"), F.col(html_col).alias("text")), page_text)
-    return seen.join(runs, "run").groupBy(F.col("key").alias(id_col)).agg((F.avg("share") > 0.5).alias("bad"))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows, bad = [], []
+            for row, page in enumerate(batch.column(1)):
+                own = fingerprints(hashes.of(split_words(page_text(page.as_py())))).view(np.int64)
+                place = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
+                shared = shares[place[runs[place] == own]] if len(runs) else shares
+                if len(shared):
+                    rows.append(row)
+                    bad.append(bool(shared.mean() > 0.5))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(bad, pa.bool_())], ["id", "bad"])
+
+    id_type = pages.schema[id_col].dataType.simpleString()
+    return pages.select(id_col, html_col).mapInArrow(match, f"id {id_type}, bad boolean").withColumnRenamed("id", id_col)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
