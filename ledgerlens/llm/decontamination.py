@@ -28,6 +28,8 @@ Q = 8
 SPAN = 1 << 21
 #: Regions aligned together.
 TOGETHER = 256
+#: Characters of a passage that is looked for as a whole.
+PART = 4096
 
 
 def normalised(text: str | None) -> str:
@@ -40,6 +42,12 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+def parts(text: str) -> list[str]:
+    """The passage in equal parts of at most ``PART`` characters, since alignment takes the square of a length."""
+    size = -(-len(text) // max(1, -(-len(text) // PART)))
+    return [text[i:i + size] for i in range(0, len(text), size)] if text else []
+
+
 def gram_size(length: int, budget: float) -> int:
     """The longest q-gram, Q halved as often as needed, that a passage keeps under any edits in its budget."""
     q = Q
@@ -157,7 +165,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Every appearance of a benchmark passage in a document, with at most ``budget`` edits per character.
 
     Both sides are compared in lower case with single spaces. Null and empty texts, and
-    passages under 8 characters, match nothing. Passages are read in blocks of about
+    passages under 8 characters, match nothing. Passages above 4,096 characters are looked for in
+    equal parts, each with an edit budget of its own, and every part found is a row: where the whole
+    passage appears within its budget, so does a part. Passages are read in blocks of about
     ``block_chars`` characters. Columns: ``<id_col>, <item_col>, start, end`` (characters of
     the normalised document), ``edits``.
     """
@@ -168,15 +178,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     def block(number: int) -> DataFrame:
         chosen = benchmark.filter(F.pmod(F.xxhash64(item_col, text_col), F.lit(blocks)) == number).select(item_col, text_col)
-        items = [(i, t) for i, t in ((r[0], normalised(r[1])) for r in chosen.distinct().collect()) if len(t) >= Q]
+        items = [(i, t) for i, whole in ((r[0], normalised(r[1])) for r in chosen.distinct().collect()) for t in parts(whole) if len(t) >= Q]
         reach = max((len(t) for _, t in items), default=0) * 2
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, int, str]]:
+            """Document, place and text of every ``SPAN`` characters, with ``reach`` more on both sides."""
             for batch in batches:
                 for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                     text = normalised(text.as_py())
                     for start in range(0, len(text), SPAN):
-                        yield doc.as_py(), start, text[start:start + SPAN + reach]
+                        yield doc.as_py(), start, text[max(start - reach, 0):start + SPAN + reach]
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = [gram_size(len(t), budget) for _, t in items]
@@ -189,8 +200,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                 for passages in by_size:
                     for n, start, end, edits in passages.search(text):
                         g = int(np.searchsorted(starts, start, side="right")) - 1
-                        shift = group[g][1] - int(starts[g])
-                        rows.add((group[g][0], passages.ids[n], start + shift, end + shift, edits))
+                        doc, own, _ = group[g]
+                        shift = max(own - reach, 0) - int(starts[g])
+                        if own <= start + shift < own + SPAN:  # the neighbouring piece has the others
+                            rows.add((doc, passages.ids[n], start + shift, end + shift, edits))
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
