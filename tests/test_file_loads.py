@@ -7,6 +7,7 @@ import datetime as dt
 from ledgerlens.operators import ingest
 from ledgerlens.plans import runs
 from ledgerlens.plans.file_drop import file_drop_load
+from ledgerlens.sources.report_files import read_report_files
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 from test_merging_jobs import LINE, REPORT, line, payload, report
@@ -63,3 +64,12 @@ def test_file_load_on_stored_reports_names_companies(spark, sf001, tmp_path):
     assert [(r.company_id, r.name) for r in store.read("companies").collect()] == [("a", "Made-up Ltd")]
     assert store.read("ledger_lines_added").count() == 0
     assert ingest.loaded_report_ids(ledger).count() == 1
+
+
+def test_files_are_read_whole(spark, tmp_path):
+    """A made-up report printed over several lines, with both kinds of line ends, stays one payload."""
+    text = '{\n  "data": {\r\n    "reportData": []\n  }\n}\n'
+    (tmp_path / "rapor ş+1.json").write_text(text, encoding="utf-8", newline="")
+    row = report(1, 1, text)
+    manifest = spark.createDataFrame([(str(tmp_path / "rapor ş+1.json"), 1, *row[1:4], row[5])], MANIFEST)
+    assert [r.payload for r in read_report_files(spark, str(tmp_path), manifest).collect()] == [text]
