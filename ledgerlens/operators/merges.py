@@ -107,6 +107,28 @@ def contributor_table(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def anomaly_outcomes(anomalies: DataFrame, contributors: DataFrame, highlights: DataFrame, detected: DataFrame, causes: DataFrame) -> DataFrame:
+    """What today's ledger makes of each stored anomaly: ``anomaly_id, outcome, causes_changed, texts_dropped``.
+
+    ``flagged`` if ``detected`` has its KPI-month, else ``retired`` if it is open, else ``kept``, since people have
+    triaged it. Causes changed if the stored labels are not those of ``causes``, whatever the amounts. Texts of retired
+    anomalies, and of flagged ones whose causes changed, explain nothing any more and are dropped.
+    """
+    sides = [c.select("anomaly_id", "label", F.lit(side).alias("side")) for side, c in ((1, contributors), (2, causes))]
+    changed = (sides[0].unionByName(sides[1]).groupBy("anomaly_id", "label").agg(F.countDistinct("side").alias("n"))
+               .filter("n = 1").select("anomaly_id", F.lit(True).alias("_changed")).distinct())
+    texts = highlights.groupBy("anomaly_id").agg(F.count("*").alias("_texts"))
+    flagged = detected.select(*KPI_KEY, F.lit(True).alias("_flagged")).distinct()
+    judged = (anomalies.select("anomaly_id", *KPI_KEY, "status").join(flagged, KPI_KEY, "left")
+              .join(changed, "anomaly_id", "left").join(texts, "anomaly_id", "left")
+              .withColumn("outcome", F.when(F.col("_flagged"), F.lit("flagged")).when(F.col("status") == "open", F.lit("retired"))
+                          .otherwise(F.lit("kept")))
+              .withColumn("causes_changed", F.coalesce("_changed", F.lit(False))))
+    dropped = (F.col("outcome") == "retired") | ((F.col("outcome") == "flagged") & F.col("causes_changed"))
+    return judged.select("anomaly_id", "outcome", "causes_changed",
+                         F.when(dropped, F.coalesce("_texts", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("texts_dropped"))
+
+
 def latest_highlight_replies(replies: DataFrame) -> DataFrame:
     """Each anomaly's latest highlight reply (latest replied_at, then larger reply_id)."""
     return (replies.filter(F.col("kind") == "highlight")

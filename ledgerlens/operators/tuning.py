@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from itertools import product
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.catalogue import CATALOGUE, MetricDefinition
 from ledgerlens.operators import ingest, metrics, signals
+from ledgerlens.sources.store import TableStore
 
 KPI_KEY = ["company_id", "month", "metric_name"]
 
@@ -83,6 +89,48 @@ def without_copies(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repaired, counted.filter("_n > 1").select(*cols, extra.alias("copy"))
 
 
+def plain(name: str) -> str:
+    """A name without case, accents and outer blanks."""
+    bare = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M")
+    return bare.lower().replace("ı", "i").strip()
+
+
+def forgiving(catalogue: Sequence[MetricDefinition] = CATALOGUE) -> list[MetricDefinition]:
+    """The catalogue for lines whose names ``with_plain_names`` has rewritten: its own names and words are plain too."""
+    return [replace(m, sql_filter=re.sub("'([^']*)'", lambda quoted: f"'{plain(quoted[1])}'", m.sql_filter)) for m in catalogue]
+
+
+def with_plain_names(ledger: DataFrame) -> DataFrame:
+    """The ledger with plain account names. Each distinct name is rewritten once."""
+    def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(**{f"_{c}": batch[c].map(plain, na_action="ignore") for c in ("account_name", "coa_name")})
+
+    names = ["account_name", "coa_name"]
+    known = (ledger.select(*names).distinct().mapInPandas(rewrite, "account_name string, coa_name string, _account_name string, _coa_name string")
+             .withColumnsRenamed({c: f"_of{c}" for c in names}))
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in names]
+    return ledger.join(known, same[0] & same[1]).withColumns({c: F.col(f"_{c}") for c in names}).select(*ledger.columns)
+
+
+def catalogue_trial(ledger: DataFrame, store: TableStore, catalogue: Sequence[MetricDefinition] = CATALOGUE) -> DataFrame:
+    """Every KPI-month whose value or flag changes if the catalogue forgives case, accents and outer blanks.
+
+    ``added_lines`` counts the lines that only the forgiving catalogue puts there; a flag can change without any, through
+    other months of its series. Old values are NULL where a KPI-month is new.
+    """
+    def found(lines: DataFrame, metrics_: Sequence[MetricDefinition], name: str) -> DataFrame:
+        tagged = metrics.tag_metrics(lines, metrics_).groupBy(*KPI_KEY).agg(F.sum("amount").cast(metrics.MONEY).alias("value"), F.count("*").alias("lines"))
+        kpis = store.write(tagged, f"{name}_kpis")
+        reasons = judged(kpis.drop("lines")).withColumnsRenamed({"value": f"{name}_value", "reason": f"{name}_reason"})
+        return reasons.join(kpis.select(*KPI_KEY, F.col("lines").alias(f"{name}_lines")), KPI_KEY)
+
+    both = found(with_plain_names(ledger), forgiving(catalogue), "new").join(found(ledger, catalogue, "old"), KPI_KEY, "left")
+    same = F.col("old_value").eqNullSafe(F.col("new_value")) & F.col("old_reason").eqNullSafe(F.col("new_reason"))
+    return both.filter(~same).select(*KPI_KEY, "old_value", "new_value", "old_reason", "new_reason",
+                                     (F.col("new_lines") - F.coalesce("old_lines", F.lit(0))).alias("added_lines"))
+
+
 #: What makes two ledger lines alike, whatever report and place they come from.
 LINE_CONTENT = [c for c in ingest.LEDGER_COLUMNS if c not in ("source_report_id", "line_no")]
 

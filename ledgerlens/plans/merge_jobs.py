@@ -111,3 +111,26 @@ def prune_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     store.write(merges.without_orphans(t.anomalies, t.anomaly_contributors), "anomaly_contributors")
     store.write(merges.without_orphans(t.anomalies, t.anomaly_highlights), "anomaly_highlights")
     return removed
+
+
+def anomaly_cleanup_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring stored anomalies in line with today's ledger, and say what became of each.
+
+    Writes the anomaly table without retired rows (only the months that lose one), the fresh causes of flagged anomalies,
+    and the highlight table without texts about causes that no longer hold, so that they are asked for again.
+    """
+    t = LedgerTables(spark, base_dir)
+    store = TableStore.for_run(spark, "anomaly_cleanup_run")
+    detected = store.write(signals.detect_anomalies(metrics.monthly_kpis(t.ledger_lines)), "detections")
+    causes = store.write(contributors.top_contributors(t.anomalies, t.ledger_lines), "causes")
+    outcomes = store.write(merges.anomaly_outcomes(t.anomalies, t.anomaly_contributors, t.anomaly_highlights, detected, causes), "outcomes")
+
+    retired, flagged = (outcomes.filter(F.col("outcome") == o).select("anomaly_id") for o in ("retired", "flagged"))
+    months = months_of(t.anomalies.join(retired, "anomaly_id", "left_semi"))
+    kept = t.anomalies.filter(F.col("month").isin(months)).join(retired, "anomaly_id", "left_anti")
+    MonthlyTable(store, "anomalies", t.anomalies).replace(months, kept)
+    gone = retired.unionByName(flagged)
+    store.write(merges.contributor_table(t.anomaly_contributors.join(gone, "anomaly_id", "left_anti"), causes.join(flagged, "anomaly_id", "left_semi")),
+                "anomaly_contributors")
+    store.write(t.anomaly_highlights.join(outcomes.filter("texts_dropped > 0"), "anomaly_id", "left_anti"), "anomaly_highlights")
+    return outcomes

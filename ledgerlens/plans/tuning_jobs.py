@@ -45,3 +45,8 @@ def resent_line_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     resent = store.write(resent, "resent_lines")
     store.write(metrics.monthly_kpis(store.write(remaining, "ledger_lines")), "monthly_kpis")
     return resent.select("source_report_id", "line_no", "company_id", "month", "amount", "first_report_id")
+
+
+def catalogue_trial(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI-months that would change if metric names were matched without case, accents and outer blanks."""
+    return tuning.catalogue_trial(LedgerTables(spark, base_dir).ledger_lines, TableStore.for_run(spark, "catalogue_trial"))

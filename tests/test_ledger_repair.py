@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
-from ledgerlens.operators import ingest, metrics, shifts, signals, tuning
+from ledgerlens.operators import contributors, ingest, merges, metrics, shifts, signals, tuning
 from ledgerlens.operators.counterparties import counterparty_register
-from ledgerlens.plans import anomaly_jobs, kpi_jobs, tuning_jobs
+from ledgerlens.functions.catalogue import CATALOGUE
+from ledgerlens.plans import anomaly_jobs, kpi_jobs, merge_jobs, tuning_jobs
+from ledgerlens.sources.months import MonthlyTable
 from ledgerlens.sources.store import TableStore
 from test_merging_jobs import LINE, line
 
@@ -148,3 +150,63 @@ def test_counterparty_register_of_the_ledger(spark, data_root, folder):
     got = {(r.company_id, r.label): (r.lines, r.counterparty) for r in anomaly_jobs.counterparty_register(spark, base).collect()}
     assert got.keys() == counts.keys()
     assert {k: v for k, v in got.items() if k[0] in small} == expected_register({k: n for k, n in counts.items() if k[0] in small})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_catalogue_trial(spark, data_root, folder):
+    """The forgiving catalogue, spelled out in plain Python for each line."""
+    ledger = spark.read.parquet(f"{data_root}/{folder}/ledger_lines.parquet")
+
+    def metrics_of(code: str, name: str, coa: str) -> set[str]:
+        name, coa = (tuning.plain(x or "") for x in (name, coa))
+        exact = {"local sales": "local_sales", "global sales": "global_sales", "returns (-)": "returns", "software": "software_expense",
+                 "marketing": "marketing", "hospitality": "hospitality", "office rent": "office_rent", "car expenses": "car_expenses",
+                 "food expenses": "food_expenses", "travel": "travel_expenses", "commision & interest income": "interest_income"}
+        found = {exact[name]} if name in exact else set()
+        return (found | ({"net_sales"} if code.startswith("1.1") else set()) | ({"advisory_expense"} if name == "advisory" or "danisman" in coa else set())
+                | ({"payroll"} if name == "payroll" or "personnel" in name else set()))
+
+    lines, value = Counter(), defaultdict(int)
+    for r in ledger.collect():
+        for metric in metrics_of(r.account_code, r.account_name, r.coa_name):
+            lines[r.company_id, r.month, metric] += 1
+            value[r.company_id, r.month, metric] += r.amount
+    old_lines = Counter(tuple(r) for r in metrics.tag_metrics(ledger).select("company_id", "month", "metric_name").collect())
+    old = {tuple(r)[:3]: r.value for r in metrics.monthly_kpis(ledger).collect()}
+    new = spark.createDataFrame([(*k, v) for k, v in value.items()], "company_id string, month date, metric_name string, value decimal(18,2)")
+    before, after = ({tuple(r)[:3]: r.reason for r in tuning.judged(k).collect()} for k in (metrics.monthly_kpis(ledger), new))
+    expected = {(*k, old.get(k), v, before.get(k), after[k], lines[k] - old_lines[k]) for k, v in value.items()
+                if (old.get(k), before.get(k)) != (v, after[k])}
+    assert {tuple(r) for r in tuning_jobs.catalogue_trial(spark, f"{data_root}/{folder}").collect()} == expected and expected
+    assert len(tuning.forgiving()) == len(CATALOGUE)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_anomaly_cleanup(spark, data_root, folder, tmp_path):
+    source = f"{data_root}/{folder}"
+    tables = ("anomalies", "anomaly_contributors", "anomaly_highlights", "ledger_lines")
+    rows = {t: spark.read.parquet(f"{source}/{t}.parquet") for t in tables}
+    flagged = {tuple(r) for r in signals.detect_anomalies(metrics.monthly_kpis(rows["ledger_lines"])).select("company_id", "month", "metric_name").collect()}
+    fresh, stored, texts = defaultdict(set), defaultdict(set), Counter(r.anomaly_id for r in rows["anomaly_highlights"].collect())
+    for r in contributors.top_contributors(rows["anomalies"], rows["ledger_lines"]).collect():
+        fresh[r.anomaly_id].add(r.label)
+    for r in rows["anomaly_contributors"].collect():
+        stored[r.anomaly_id].add(r.label)
+    expected = {}
+    for a in rows["anomalies"].collect():
+        outcome = "flagged" if (a.company_id, a.month, a.metric_name) in flagged else "retired" if a.status == "open" else "kept"
+        changed = fresh[a.anomaly_id] != stored[a.anomaly_id]
+        expected[a.anomaly_id] = outcome, changed, texts[a.anomaly_id] if outcome == "retired" or (outcome == "flagged" and changed) else 0
+    spark.conf.set("spark.ledgerlens.storeRoot", str(tmp_path / "runs"))
+    try:
+        assert {r.anomaly_id: tuple(r)[1:] for r in merge_jobs.anomaly_cleanup_run(spark, source).collect()} == expected
+    finally:
+        spark.conf.unset("spark.ledgerlens.storeRoot")
+
+    # A second run over the written tables retires nothing and drops nothing.
+    run = TableStore(spark, str(next((tmp_path / "runs/anomaly_cleanup_run").iterdir())))
+    anomalies = MonthlyTable(run, "anomalies", rows["anomalies"]).read()
+    again = merges.anomaly_outcomes(anomalies, run.read("anomaly_contributors"), run.read("anomaly_highlights"), run.read("detections"),
+                                    run.read("causes").join(anomalies.select("anomaly_id"), "anomaly_id", "left_semi"))
+    assert {r.anomaly_id for r in again.collect()} == {i for i, (outcome, _, _) in expected.items() if outcome != "retired"}
+    assert again.filter("outcome = 'retired' or texts_dropped > 0").count() == 0
