@@ -88,7 +88,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  max_labelled: int = 20_000, vocabulary: int = 500, grades: int = 3) -> SeverityModel:
     """A model from at most ``max_labelled`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``<id_col>, toxic`` (0 or 1; null counts as unlabelled). Without toxic
+    ``labels`` has ``<id_col>, toxic`` (0 or 1; null counts as unlabelled). Equal texts count once, with their highest label. Without toxic
     examples the model calls nothing toxic.
     """
     store = TableStore.for_run(docs.sparkSession, "toxicity")
@@ -102,7 +102,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([list(c.items()) for c in found], pa.map_(pa.string(), pa.int32()))],
                                              ["toxic", "words"])
 
-    counted = store.write(texts.dropDuplicates(["text"]).select("text", F.col("toxic").cast("int"))
+    counted = store.write(texts.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
                           .mapInArrow(words, "toxic int, words map<string,int>"), "labelled")
     n, toxic = counted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == n:
