@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.components import components
 from ledgerlens.llm.rows import numbered
 from ledgerlens.llm.words import STEP, WordHashes, window_hashes
+from ledgerlens.operators.components import components
 from ledgerlens.sources.store import TableStore
 
 #: A-Z to a-z and nothing else.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+#: Words whose hashes a task remembers: some 20 MB. Frequent words are soon known again after it forgets.
+CACHED_WORDS = 250_000
 
 
 def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -58,7 +60,7 @@ def functions_needed(percent: int, per_band: int, miss: float) -> int:
 def signatures(docs: DataFrame, width: int, functions: int, per_band: int) -> DataFrame:
     """``id, n_shingles, set_key, bands`` of every row of ``docs`` (``id, text``)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = WordHashes(CACHED_WORDS)
         multipliers = np.random.default_rng(7).integers(0, 1 << 32, functions, np.uint32) | np.uint32(1)
         for batch in batches:
             sizes, keys, bands = [], [], []
@@ -77,7 +79,7 @@ def signatures(docs: DataFrame, width: int, functions: int, per_band: int) -> Da
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a, b``) whose whole shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, right = WordHashes(), None, None
+        hashes, last, right = WordHashes(CACHED_WORDS), None, None
         for batch in batches:
             keep = []
             for b, text_a, text_b in zip(*(batch.column(i) for i in (1, 2, 3)), strict=True):
@@ -103,7 +105,7 @@ def links_across(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     fewer links than it has components.
     """
     def search(table: pa.Table) -> pa.Table:
-        hashes = WordHashes()
+        hashes = WordHashes(CACHED_WORDS)
         sets = [shingle_set(t.as_py(), width, hashes) for t in table.column("text")]
         ids, component = table.column("id"), np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
         sizes = np.array([len(s) for s in sets])
