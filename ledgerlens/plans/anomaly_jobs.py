@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import backlog, contributors, counterparties, merges
+from ledgerlens.operators import backlog, contributors, counterparties, fact_check, merges
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import LedgerTables
 
@@ -86,3 +86,9 @@ def counterparty_register(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every label of every company with the one name of its counterparty; written as a table."""
     store = TableStore.for_run(spark, "counterparty_register")
     return store.write(counterparties.counterparty_register(LedgerTables(spark, base_dir).ledger_lines, store), "counterparties")
+
+
+def highlight_fact_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each stored explanation has the direction right and names counterparties that were behind the anomaly."""
+    t = LedgerTables(spark, base_dir)
+    return fact_check.highlight_fact_check(t.anomaly_highlights, t.anomalies, t.ledger_lines, TableStore.for_run(spark, "highlight_fact_check"))
