@@ -92,8 +92,9 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     ``rendered`` in order of ``place`` joins to the whole conversation in ChatML. Turns are
     taken by number (null first), then role and text; role names are compared in lower
     case, and any other name or null has to be relabelled. Null texts are empty. Template
-    marks inside texts are broken by a space so that no text can open a turn. Turns without
-    a conversation id form one conversation. Columns: ``<conversation>, <turn>, place, role,
+    marks inside texts are broken by a space so that no text can open a turn, and a carriage
+    return before a line feed goes. Turns without a conversation id form one conversation. An
+    empty table gives an empty one. Columns: ``<conversation>, <turn>, place, role,
     given_role, rendered``.
     """
     store = TableStore.for_run(turns.sparkSession, "chat-format")

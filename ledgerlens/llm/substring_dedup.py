@@ -71,7 +71,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs without blanks. A word goes when a window of ``window`` words around it
     also starts earlier: in a document of smaller id, or before in the same document. All
     windows are judged on the texts as given. Rows that share an id count as one place, in
-    the order of their texts; null texts have no words. One row per row of ``docs``:
+    the order of their texts; null texts have no words. Ids are whole numbers, a null id counts
+    as the smallest; number rows with other ids first. One row per row of ``docs``:
     ``<id_col>, n_words, n_removed, text`` (the words that stay, joined by single spaces).
     """
     block = window // 2
