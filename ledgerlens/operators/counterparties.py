@@ -64,28 +64,68 @@ def rests(form: str) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(-1, len(form))[kept], np.stack(columns, axis=1)[kept].view(np.int64)
 
 
+def shared_ends(forms: DataFrame, min_length: int = 8) -> DataFrame:
+    """The long beginnings and ends by which forms one typing error apart meet: ``key, id, form, cut, head``.
+
+    One error leaves the first ``cut`` characters alone or the last ones, if ``cut`` is at most half the length. It is a power of
+    two, so that lengths next to each other have one in common, and a form has two rows or, at a power of two, four.
+    """
+    n = F.length("form")
+    half = F.expr("shiftleft(1, length(bin(length(form))) - 2)")
+    cuts = F.array_compact(F.array(half, F.when((n == half * 2) & (n > min_length), F.shiftright(half, 1))))
+    return (forms.filter(n >= min_length).select("id", "company_id", "form", F.explode(cuts).alias("cut"))
+            .select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("head"))
+            .select(F.xxhash64("company_id", "cut", "head", F.when(F.col("head"), F.expr("left(form, cut)")).otherwise(F.expr("right(form, cut)"))).alias("key"),
+                    "id", "form", "cut", "head"))
+
+
+def _links(rows: pa.Table, most: int = 20_000_000) -> Iterator[pa.RecordBatch]:
+    """Pairs among rows that share a key; ``most`` bounds how many characters are compared at once."""
+    keys = rows["key"].to_numpy()
+    again = keys[1:] == keys[:-1]
+    rows = rows.filter(pa.array(np.append(again, False) | np.insert(again, 0, False))) if len(keys) else rows
+    keys, ids, forms = rows["key"].to_numpy(), rows["id"], rows["form"].to_pylist()
+    cuts, heads = rows["cut"].to_pylist(), rows["head"].to_pylist()
+    parts = np.uint64(1 + sum(map(len, forms)) // most)
+    for part in range(int(parts) if forms else 0):
+        found = []
+        for row, (form, cut, head) in enumerate(zip(forms, cuts, heads)):
+            places, hashes = rests(form)
+            kept = ((places < 0) | ((places >= cut) == head)) & (hashes[:, 0].view(np.uint64) % parts == part)
+            found.append((np.full(kept.sum(), row), places[kept], hashes[kept]))
+        row, place, hashes = (np.concatenate(column) for column in zip(*found))
+        group = hashes[:, 0] ^ (keys[row] * 0x5851F42D4C957F2D)
+        for order, same_place in ((np.lexsort((place, group)), False), (np.lexsort((group, place)), True)):
+            r, p, g, h = row[order], place[order], group[order], hashes[order, 1]
+            starts = np.insert((g[1:] != g[:-1]) | (h[1:] != h[:-1]) | (same_place & (p[1:] != p[:-1])), 0, True)
+            first = np.maximum.accumulate(np.where(starts, np.arange(len(r)), 0))
+            pair = (r != r[first]) & (same_place | (p[first] < 0))  # a whole form comes first among what others are without a character
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)).combine_chunks() for x in (r[pair], r[first][pair])], ["a", "b"])
+
+
 def one_edit_links(forms: DataFrame, min_length: int = 8) -> DataFrame:
     """Pairs ``a, b`` of ids of one company's forms (``id, company_id, form``) that one typing error separates, enough to connect all.
 
     Forms that agree without the character at the same place differ by a replaced one; a form that equals what another one
     is without a character lacks that character. No digit is involved, and both forms have at least ``min_length``
-    characters. Forms are only compared if they share such a rest, told by 128 bits of hash.
+    characters. Forms are only compared if they share a long beginning or end, and then by 128 bits of hash, so what is
+    shuffled is a few rows a form and not one a character.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of the last key, which may go on in the next batch
         for batch in batches:
-            for row, form in enumerate(batch["form"].to_pylist()):
-                places, hashes = rests(form)
-                own = batch.select(["id", "company_id"]).take(pa.array(np.full(len(places), row)))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(places.astype(np.int32)), pa.array(hashes[:, 0]), pa.array(hashes[:, 1])],
-                                                 ["id", "company_id", "place", "rest1", "rest2"])
-
-    rest = ["company_id", "rest1", "rest2"]
-    cuts = forms.filter(F.length("form") >= min_length).select("id", "company_id", "form").mapInArrow(
-        cut, "id string, company_id string, place int, rest1 long, rest2 long")
-    shorter, cuts = cuts.filter("place = -1").select(*rest, F.col("id").alias("b")), cuts.filter("place >= 0")
-    several = cuts.groupBy(*rest, "place").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b != last").drop("last")
-    return (cuts.join(several, [*rest, "place"]).select(F.col("id").alias("a"), "b")
-            .unionByName(cuts.join(shorter, rest).select(F.col("id").alias("a"), "b")).filter("a != b").distinct())
+            if batch.num_rows:
+                keys = batch["key"].to_numpy()
+                start = int(np.searchsorted(keys, keys[-1]))
+                if start or (held and held[-1]["key"][0].as_py() != keys[-1]):
+                    yield from _links(pa.Table.from_batches([*held, batch.slice(0, start)]))
+                    held = []
+                held.append(batch.slice(start))
+        if held:
+            yield from _links(pa.Table.from_batches(held))
+
+    dealt = shared_ends(forms, min_length).repartition("key").sortWithinPartitions("key")
+    return dealt.mapInArrow(link, "a string, b string").distinct()
 
 
 def counterparty_register(ledger: DataFrame, store: TableStore) -> DataFrame:

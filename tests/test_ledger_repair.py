@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
 from ledgerlens.operators import contributors, ingest, merges, metrics, shifts, signals, tuning
-from ledgerlens.operators.counterparties import counterparty_register
+from ledgerlens.operators.counterparties import counterparty_register, one_edit_links, shared_ends
 from ledgerlens.functions.catalogue import CATALOGUE
 from ledgerlens.plans import anomaly_jobs, kpi_jobs, merge_jobs, tuning_jobs
 from ledgerlens.sources.months import MonthlyTable
@@ -140,6 +140,23 @@ def test_counterparties_equal_all_pairs_compared(spark, tmp_path):
     assert {(r.company_id, r.label): (r.lines, r.counterparty) for r in got.collect()} == expected_register(counts)
 
 
+def test_long_forms_meet_by_their_ends(spark):
+    """Made-up forms with one error at any place, around lengths where the compared ends change: a few rows a form link them all."""
+    texts = {n: ("abcdefghijklmnopqrstuvwxyz" * 20)[:n] for n in (8, 15, 16, 17, 32, 300)}
+    forms = sorted({form for t in texts.values() for i in range(len(t)) for form in (t, t[:i] + "!" + t[i:], t[:i] + "!" + t[i + 1:])})
+    df = spark.createDataFrame([(f, "c", f) for f in forms], "id string, company_id string, form string")
+    assert shared_ends(df).groupBy("id").count().agg(F.max("count")).first()[0] <= 4
+    links, group = one_edit_links(df).collect(), {f: f for f in forms}
+    for _ in forms:
+        low = {r: min(group[r.a], group[r.b]) for r in links}
+        if all(group[r.a] == group[r.b] for r in links):
+            break
+        for r, least in low.items():
+            group[r.a], group[r.b] = min(group[r.a], least), min(group[r.b], least)
+    assert all(len({group[form] for i in range(n) for form in (t, t[:i] + "!" + t[i:], t[:i] + "!" + t[i + 1:])}) == 1 for n, t in texts.items())
+    assert all(abs(len(r.a) - len(r.b)) <= 1 for r in links)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_counterparty_register_of_the_ledger(spark, data_root, folder):
     base = f"{data_root}/{folder}"
