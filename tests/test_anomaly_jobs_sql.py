@@ -31,3 +31,14 @@ CASES = [
 def test_anomaly_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+def test_only_lines_of_wanted_months_leave_the_ledger(spark):
+    """Made-up lines: those of other months, metrics and companies are dropped before anything is joined to the anomalies."""
+    lines = spark.createDataFrame([("a", "2024-01", "1.1.1", "Local Sales"), ("a", "2024-02", "1.1.1", "Local Sales"), ("a", "2024-01", "9", "Own Account"),
+                                   ("a", "2024-01", "9", "Travel"), ("b", "2024-01", "1.1.1", "Local Sales")],
+                                  "company_id string, month string, account_code string, account_name string").selectExpr("*", "'' AS coa_name")
+    keys = spark.createDataFrame([("a", "2024-01", "local_sales"), ("a", "2024-01", "Own Account"), ("c", "2024-01", "travel_expenses")],
+                                 "company_id string, month string, metric_name string")
+    got = contributors.candidate_lines(lines, keys).select("company_id", "month", "metric_name").collect()
+    assert sorted(map(tuple, got)) == [("a", "2024-01", "Own Account"), ("a", "2024-01", "local_sales")]
