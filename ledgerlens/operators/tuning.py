@@ -75,16 +75,26 @@ def detection_backtest(ledger: DataFrame) -> DataFrame:
                     F.coalesce("_now", "_then").alias("reason"), "cutoff_value", "final_value"))
 
 
-def without_copies(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def marked(ledger: DataFrame, columns: Sequence[str], store: TableStore | None, name: str) -> DataFrame:
+    """``ledger`` with ``_again``: whether another line has the same hash over ``columns``.
+
+    Whole lines are shuffled once, without a sort. With a ``store`` the result is written as ``name``, to be read more than once.
+    """
+    hashed = ledger.select(*ingest.LEDGER_COLUMNS, F.xxhash64(*columns).alias("_h"))
+    again = hashed.groupBy("_h").agg(F.count("*").alias("_n")).filter("_n > 1").hint("shuffle_hash")
+    lines = hashed.join(again, "_h", "left").select(*ingest.LEDGER_COLUMNS, F.col("_n").isNotNull().alias("_again"))
+    return store.write(lines, name) if store else lines
+
+
+def without_copies(ledger: DataFrame, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
     """``(repaired ledger, removed copies)``: one row stays of rows that agree in every column.
 
     Only rows whose hash repeats are grouped on all columns; the others stay where they are.
     """
     cols = ingest.LEDGER_COLUMNS
-    hashed = ledger.select(*cols, F.xxhash64(*cols).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count("*").alias("_n")).filter("_n > 1").select("_h")
-    counted = hashed.join(repeated, "_h", "left_semi").groupBy(*cols).agg(F.count("*").cast("int").alias("_n"))
-    repaired = hashed.join(repeated, "_h", "left_anti").select(*cols).unionByName(counted.select(*cols))
+    lines = marked(ledger, cols, store, "lines_by_copies")
+    counted = lines.filter("_again").groupBy(*cols).agg(F.count("*").cast("int").alias("_n"))
+    repaired = lines.filter("NOT _again").select(*cols).unionByName(counted.select(*cols))
     extra = F.explode(F.sequence(F.lit(2), F.col("_n")))
     return repaired, counted.filter("_n > 1").select(*cols, extra.alias("copy"))
 
@@ -135,25 +145,23 @@ def catalogue_trial(ledger: DataFrame, store: TableStore, catalogue: Sequence[Me
 LINE_CONTENT = [c for c in ingest.LEDGER_COLUMNS if c not in ("source_report_id", "line_no")]
 
 
-def without_resent(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def without_resent(ledger: DataFrame, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
     """``(remaining ledger, resent lines)`` of a ledger without copies.
 
     Alike lines of one report are numbered. A line is resent if a report with a smaller id holds an alike line of the same
     number, so what remains of a line is the most that any one report holds. Resent lines carry that report as
-    ``first_report_id``. Only lines whose content occurs in several reports are compared in full.
+    ``first_report_id``. Only lines whose content occurs again are compared in full.
     """
-    hashed = ledger.select(*ingest.LEDGER_COLUMNS, F.xxhash64(*LINE_CONTENT).alias("_h"))
-    shared = (hashed.groupBy("_h").agg(F.min("source_report_id").alias("_first"), F.max("source_report_id").alias("_last"))
-              .filter("_first < _last").select("_h"))
+    lines = marked(ledger, LINE_CONTENT, store, "lines_by_content")
     content = F.struct(*LINE_CONTENT).alias("_content")  # a struct's NULLs are equal to each other when grouped or joined
     number = F.row_number().over(Window.partitionBy("_content", "source_report_id").orderBy("line_no")).alias("_number")
-    numbered = hashed.join(shared, "_h", "left_semi").select("source_report_id", "line_no", content).select("*", number)
+    numbered = lines.filter("_again").select("source_report_id", "line_no", content).select("*", number)
     first = (numbered.groupBy(F.col("_content").alias("_alike"), F.col("_number").alias("_same"))
              .agg(F.min("source_report_id").alias("first_report_id")))
     told = (numbered.join(first, F.col("_content").eqNullSafe(F.col("_alike")) & (F.col("_number") == F.col("_same")))
             .select("source_report_id", "line_no", "first_report_id", "_content.*"))
     fresh = F.col("first_report_id") == F.col("source_report_id")
-    remaining = hashed.join(shared, "_h", "left_anti").select(*ingest.LEDGER_COLUMNS).unionByName(
+    remaining = lines.filter("NOT _again").select(*ingest.LEDGER_COLUMNS).unionByName(
         told.filter(fresh).select(*ingest.LEDGER_COLUMNS))
     return remaining, told.filter(~fresh).select(*ingest.LEDGER_COLUMNS, "first_report_id")
 

@@ -25,7 +25,7 @@ def double_load_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the ledger without lines loaded twice, and return the KPI-months that this changes."""
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "double_load_repair")
-    repaired, removed = tuning.without_copies(t.ledger_lines)
+    repaired, removed = tuning.without_copies(t.ledger_lines, store)
     store.write(removed, "removed_copies")
     repaired = store.write(repaired, "ledger_lines")
     kpis = store.write(metrics.monthly_kpis(repaired), "monthly_kpis")

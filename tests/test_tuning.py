@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics, signals, tuning, views
 from ledgerlens.plans import ingest_jobs, narrative_jobs, review_jobs, tuning_jobs
+from ledgerlens.sources.store import TableStore
 
 
 def bag(df, *columns):
@@ -47,6 +48,16 @@ def test_threshold_counts(spark, sf001):
     assert len(empty) == 48 and not any(r.flagged for r in empty)
 
 
+@pytest.mark.parametrize("repair", [tuning.without_copies, tuning.without_resent])
+def test_repairs_join_the_ledger_once(spark, tmp_path, repair):
+    """Both results of a repair, here of three made-up lines, read the lines compared before and do not look for equal ones again."""
+    line = "7 AS source_report_id, id AS line_no, 'c' AS company_id, DATE'2024-01-02' AS tx_date, DATE'2024-01-01' AS month, '' AS account_code, " \
+           "'' AS account_name, '' AS coa_code, '' AS coa_name, '' AS description, '' AS customer_name, 1.00BD AS amount"
+    kept, _ = repair(spark.range(3).selectExpr(*line.split(", ")), TableStore(spark, str(tmp_path)))
+    assert kept.count() == 3
+    assert "LeftAnti" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_double_load_repair(spark, data_root, folder):
     ledger = spark.read.parquet(f"{data_root}/{folder}/ledger_lines.parquet").select(*ingest.LEDGER_COLUMNS)
