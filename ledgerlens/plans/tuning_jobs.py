@@ -40,8 +40,11 @@ def resent_line_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     t = LedgerTables(spark, base_dir)
     store = TableStore.for_run(spark, "resent_line_repair")
     _, lines = load_pending_reports(store, t.raw_reports, t.ledger_lines)
-    single, _ = tuning.without_copies(append_lines(store, t.ledger_lines, lines))
-    remaining, resent = tuning.without_resent(store.write(single, "without_copies"))
+    # Copies and resent lines are alike in content, so only lines that are not the only one of their kind need a closer look.
+    all_lines = tuning.marked(append_lines(store, t.ledger_lines, lines), tuning.LINE_CONTENT, store, "lines_by_likeness")
+    single, _ = tuning.without_copies(all_lines.filter("_again"), store)
+    remaining, resent = tuning.without_resent(single, store)
+    remaining = all_lines.filter("NOT _again").drop("_again").unionByName(remaining)
     resent = store.write(resent, "resent_lines")
     store.write(metrics.monthly_kpis(store.write(remaining, "ledger_lines")), "monthly_kpis")
     return resent.select("source_report_id", "line_no", "company_id", "month", "amount", "first_report_id")
