@@ -92,6 +92,7 @@ def test_level_shifts_of_stored_kpis(spark, sf001):
         expected |= {(*key, run[0][0], old, new, len(run), sum((*key, m) in flagged for m, _ in run)) for run, old, new in zip(runs[1:], level, level[1:])}
     assert {tuple(r) for r in kpi_jobs.kpi_level_shifts(spark, sf001).collect()} == expected and expected
     assert shifts.level_shifts(kpis.limit(0), signals.detect_anomalies(kpis)).count() == 0
+    kpis.unpersist()  # other tests look at plans over the same table
 
 
 def expected_register(counts: dict) -> dict:
