@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, metrics
+from ledgerlens.sources.store import TableStore
 
 KPI_KEY = ["company_id", "month", "metric_name"]
 LEDGER_REQUIRED = ["source_report_id", "company_id", "tx_date", "month", "account_code", "account_name",
                    "amount"]
+#: Up to so many hashes of repeated rows are sent to every task; about 200 MB.
+SENT_HASHES = 5_000_000
 
 
 def _rule(name: str, df: DataFrame, count_col=None) -> DataFrame:
@@ -68,17 +71,21 @@ def unknown_companies(companies: DataFrame, sources: dict[str, DataFrame]) -> Da
     return out
 
 
-def duplicate_line_audit(ledger: DataFrame) -> DataFrame:
+def duplicate_line_audit(ledger: DataFrame, store: TableStore) -> DataFrame:
     """Ledger rows stored more than once (all twelve columns equal, NULL equal to NULL).
 
     Two passes keep the shuffle small: first only an 8-byte hash of each row is counted
     (reduced map-side), then the rows whose hash repeats are grouped on all columns, which
-    also discards hash collisions; equal rows always share a hash, so no copy is missed. Nothing is removed from the ledger.
+    also discards hash collisions; equal rows always share a hash, so no copy is missed. The repeated hashes are
+    stored first: unless there are very many, they meet the rows inside the map tasks and no other row is shuffled.
+    Nothing is removed from the ledger.
     """
     cols = ingest.LEDGER_COLUMNS
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    repeated = (ledger.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select("_h"))
+    repeated = store.write(ledger.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                           .filter(F.col("_n") > 1).select("_h"), "repeated_hashes")
+    if repeated.count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
     candidates = ledger.select(*cols, row_hash.alias("_h")).join(repeated, "_h", "left_semi")
     return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1)

@@ -6,7 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
-from ledgerlens.operators import contributors, metrics, signals
+from ledgerlens.operators import contributors, ingest, metrics, quality, signals
+from ledgerlens.sources.store import TableStore
 
 
 def _plan(df) -> str:
@@ -49,3 +50,18 @@ def test_evidence_is_limited_before_the_shuffle(spark, data_root):
     assert tree.count("WindowGroupLimit") == 2
     assert "Exchange" in tree[limit_at:]
     assert "PythonUDF" not in tree
+
+
+def test_rows_stored_once_are_not_shuffled_by_the_audit(spark, tmp_path):
+    row = dict.fromkeys(ingest.LEDGER_COLUMNS, "CAST('x' AS STRING)") | {"source_report_id": "id % 9", "line_no": "1", "amount": "1.00"}
+    lines = spark.range(10).selectExpr(*[f"{value} AS {name}" for name, value in row.items()])
+    lines.write.parquet(str(tmp_path / "lines"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # how tables too large to send are joined
+    try:
+        found = quality.duplicate_line_audit(spark.read.parquet(str(tmp_path / "lines")), TableStore(spark, str(tmp_path / "store")))
+        tree = _plan(found).split("\n\n")[0]
+        assert [(r.source_report_id, r.copies) for r in found.collect()] == [(0, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin LeftSemi" in tree and "SortMergeJoin" not in tree
