@@ -6,7 +6,7 @@ replay, and the stream's checkpoint records which batches committed, so a restar
 neither loses nor repeats a report. Tables that the batches feed are read as the union
 of those folders:
 
-* landed payloads, and the first arrival per company-period (small rows, no payload);
+* landed payloads, their typed items, and the first arrival per company-period (small rows, no payload);
 * KPI deltas: per batch, the signed sums of the lines of newly loaded reports;
 * KPIs and detections: series are dealt to a fixed number of buckets by hash. A batch reads
   the buckets that its deltas fall into as the batch before left them, adds the deltas, detects
@@ -97,12 +97,16 @@ class ReportStream:
         earlier = _read_batches(spark, self.path("loaded"), LOADED_SCHEMA, before=batch_id).select("report_id")
         # New reports have new ids, so this range skips most files of ids by their statistics.
         first, last = landed.agg(F.min("report_id"), F.max("report_id")).first()
-        known = (spark.read.parquet(self.path("base_loaded")).unionByName(earlier).filter(F.col("report_id").between(first, last))
-                 .select(F.col("report_id").alias("source_report_id")))
-        outcomes = ingest.pending_outcomes(landed, known, self.as_of)
-        lines = ingest.new_lines(landed, outcomes, self.as_of)
-        outcomes.filter("append").select("report_id").write.mode("overwrite").parquet(
-            _batch_path(self.path("loaded"), batch_id))
+        known = spark.read.parquet(self.path("base_loaded")).unionByName(earlier).filter(F.col("report_id").between(first, last))
+        fresh = landed.filter(F.col("status") == "pending").join(known, "report_id", "left_anti")
+        # A batch often lands as one file, which one task would read: dealt out by report, all tasks parse, and only once.
+        staged = _batch_path(self.path("staged_items"), batch_id)
+        ingest.exploded_items(fresh.repartition("report_id"), self.as_of).write.mode("overwrite").parquet(staged)
+        items = spark.read.parquet(staged)
+        loaded = _batch_path(self.path("loaded"), batch_id)
+        (ingest.report_outcomes(items).filter(F.col("reason").isNull()).select("report_id")
+         .write.mode("overwrite").parquet(loaded))
+        lines = ingest.lines_of_reports(items, spark.read.parquet(loaded))
         delta = (metrics.tag_metrics(lines).groupBy(*KPI_KEY, "is_revenue")
                  .agg(F.sum("amount").alias("value")))
         delta.write.mode("overwrite").parquet(_batch_path(self.path("kpi_deltas"), batch_id))

@@ -59,3 +59,18 @@ def test_a_batch_writes_only_the_buckets_it_changes(spark, tmp_path):
     assert {r.company_id for r in spark.read.parquet(str(tmp_path / "kpis/batch_id=0")).collect()} == {"a"}
     stream.process_batch(late.limit(0), 1)
     assert stream.kpis().count() == 3
+
+
+def test_reports_of_one_file_are_parsed_by_many_tasks(spark, tmp_path):
+    """Forty made-up reports that land in one file are dealt out before their payloads are read."""
+    stream = ReportStream(spark, str(tmp_path), spark.createDataFrame([line(100, 1)], LINE))
+    stream.prepare()
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart
+    try:
+        stream.process_batch(spark.createDataFrame([report(i, 1, payload(1)) for i in range(40)], REPORT).coalesce(1), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(list((tmp_path / "landed/batch_id=0").glob("*.parquet"))) == 1
+    assert len(list((tmp_path / "staged_items/batch_id=0").glob("*.parquet"))) > 1
+    assert {int(r.value) for r in stream.kpis().collect()} == {41}
