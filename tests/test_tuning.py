@@ -34,6 +34,7 @@ def test_backtest_equals_a_rerun_on_the_lines_posted_by_then(spark, sf001):
         assert {(r.company_id, r.month, r.metric_name, r.change, r.reason) for r in rows
                 if (r.company_id, r.cutoff_month) == (company, cutoff)} == expected
     assert rows
+    ledger.unpersist()  # other tests look at plans over the same table
 
 
 def test_threshold_counts(spark, sf001):
@@ -46,6 +47,7 @@ def test_threshold_counts(spark, sf001):
         assert tuple(found[setting])[3:] == (len(flagged), *(sum((*k, s) in stored for k in flagged) for s in ("confirmed", "muted")))
     empty = tuning.threshold_tuning(kpis.limit(0), spark.read.parquet(f"{sf001}/anomalies.parquet")).collect()
     assert len(empty) == 48 and not any(r.flagged for r in empty)
+    kpis.unpersist()  # other tests look at plans over the same table
 
 
 @pytest.mark.parametrize("repair", [tuning.without_copies, tuning.without_resent])
